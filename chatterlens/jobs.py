@@ -14,6 +14,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.operators import calendar as cal
+from chatterlens.operators import dimensions as dim
+from chatterlens.operators import ingest as ing
 from chatterlens.operators import rankings as rk
 from chatterlens.operators import scope as sc
 from chatterlens.operators import sequences as seq
@@ -118,3 +120,57 @@ def chronotypes(spark, root): return deck.chronotypes(recap_all_time(spark, root
 def deck_highlights(spark, root): return deck.deck_highlights(recap_all_time(spark, root))
 def recap_summary(spark, root): return deck.recap_summary(recap_all_time(spark, root))
 def chronotype_segments(spark, root): return deck.chronotype_segments(recap_all_time(spark, root))
+
+
+# Archive ingest.  Parsing tolerates repeated JSON keys (the last wins).
+def _entries(spark: SparkSession, root: str) -> DataFrame:
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return tables.archive_entries(spark, root)
+
+
+def channel_ids(spark, root): return dim.channel_ids(_entries(spark, root))
+def channel_index(spark, root): return dim.channel_index(_entries(spark, root))
+def guild_index(spark, root): return dim.guild_index(_entries(spark, root))
+def guild_details(spark, root): return dim.guild_details(_entries(spark, root))
+
+
+def merge_guilds(spark, root):
+    e = _entries(spark, root)
+    return dim.merge_guilds(dim.guild_index(e), dim.guild_details(e))
+
+
+def recipient_labels(spark, root): return dim.recipient_labels(_entries(spark, root))
+def channel_metadata(spark, root): return dim.channel_metadata(_entries(spark, root))
+
+
+def resolve_channels(spark, root):
+    e = _entries(spark, root)
+    r = dim.resolve_channels(dim.channel_metadata(e), dim.channel_ids(e), dim.channel_index(e))
+    return r.select("upload_id", "path", "channel_name", "is_dm")
+
+
+def label_channels(spark, root): return dim.file_labels(_entries(spark, root))
+def explode_message_files(spark, root): return ing.explode_message_files(_entries(spark, root))
+def conform_fields(spark, root): return ing.conform_fields(_entries(spark, root))
+def normalize_timestamps(spark, root): return ing.normalize_timestamps(_entries(spark, root))
+def ingest_archives(spark, root): return ing.ingest_archives(_entries(spark, root))
+
+
+def ingest_audit(spark, root):
+    return ing.ingest_audit(tables.uploads(spark, root), _entries(spark, root))
+
+
+def archive_available_years(spark, root):
+    return ing.archive_available_years(ing.ingest_archives(_entries(spark, root)))
+
+
+def convert_message_files(spark, root): return ing.convert_message_files(_entries(spark, root))
+
+
+def convert_export_folders(spark, root):
+    return ing.convert_export_folders(tables.uploads(spark, root), _entries(spark, root))
+
+
+def upsert_reuploads(spark, root):
+    return ing.upsert_reuploads(_messages(spark, root), tables.uploads(spark, root),
+                                _entries(spark, root))

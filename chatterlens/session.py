@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # JSON objects with a repeated key keep the last value, as JSON.parse does.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
