@@ -9,6 +9,7 @@ parameters as arguments for other uses.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,9 @@ from chatterlens.operators import signals as sig
 from chatterlens.operators import volume as vol
 from chatterlens.plans import deck, recap
 from chatterlens.plans.requests import recap_by_request as _recap_by_request
-from chatterlens.sources import tables
+from chatterlens.session import checkpoint_root
+from chatterlens.sources import sinks, tables
+from chatterlens.streaming import jobs as streams
 
 FLAGSHIP_YEAR = 2024
 LEGACY_YEAR = 2025
@@ -174,3 +177,33 @@ def convert_export_folders(spark, root):
 def upsert_reuploads(spark, root):
     return ing.upsert_reuploads(_messages(spark, root), tables.uploads(spark, root),
                                 _entries(spark, root))
+
+
+# Stores and streams.  Their output lives below the session's shared
+# checkpoint folder, in a run folder named after the source, so a rerun
+# over the same tables resumes (and finds nothing new) or overwrites.
+def _run_folder(spark: SparkSession, name: str, source: str) -> str:
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/chatterlens/{name}/{digest}"
+
+
+def write_messages_by_year(spark, root):
+    out = _run_folder(spark, "write_messages_by_year", root) + "/messages"
+    sinks.write_messages_by_year(_messages(spark, root), out)
+    return sinks.read_messages(spark, out)
+
+
+def stream_account_day_counts(spark, root):
+    run = _run_folder(spark, "stream_account_day_counts", root)
+    return streams.stream_account_day_counts(spark, root, f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_signal_counts(spark, root):
+    run = _run_folder(spark, "stream_signal_counts", root)
+    return streams.stream_signal_counts(spark, root, f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_ingest_entries(spark, root):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    run = _run_folder(spark, "stream_ingest_entries", root)
+    return streams.stream_ingest_entries(spark, root, f"{run}/out", f"{run}/checkpoint")
