@@ -14,6 +14,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatterlens.operators import approx
 from chatterlens.operators import calendar as cal
 from chatterlens.operators import dimensions as dim
 from chatterlens.operators import ingest as ing
@@ -207,3 +208,6 @@ def stream_ingest_entries(spark, root):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     run = _run_folder(spark, "stream_ingest_entries", root)
     return streams.stream_ingest_entries(spark, root, f"{run}/out", f"{run}/checkpoint")
+
+
+def approx_top_words(spark, root): return approx.approx_top_words(_messages(spark, root))
