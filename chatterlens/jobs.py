@@ -132,6 +132,7 @@ def _entries(spark: SparkSession, root: str) -> DataFrame:
     return tables.archive_entries(spark, root)
 
 
+def clean_names(spark, root): return dim.clean_names(_messages(spark, root))
 def channel_ids(spark, root): return dim.channel_ids(_entries(spark, root))
 def channel_index(spark, root): return dim.channel_index(_entries(spark, root))
 def guild_index(spark, root): return dim.guild_index(_entries(spark, root))

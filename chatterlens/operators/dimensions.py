@@ -21,6 +21,12 @@ UNKNOWN = "Unknown"
 GUILD_SEPARATOR = " • "
 
 
+def clean_names(messages: DataFrame, column: str = "channel_name") -> DataFrame:
+    """Each distinct non-null raw label with its cleaned form."""
+    raw = messages.select(F.col(column).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    return raw.select("raw", clean_name(F.col("raw")).alias("cleaned"))
+
+
 def is_message_file(path: Column, kind: Column) -> Column:
     """A message file: a file whose path contains 'messages' and ends 'messages.json'."""
     return (kind == "file") & path.contains("messages") & path.endswith("messages.json")

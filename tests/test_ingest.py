@@ -125,3 +125,13 @@ def test_damaged_files(spark):
 def test_clean_names(spark, raw, cleaned):
     df = spark.createDataFrame([(raw,)], "raw string")
     assert df.select(clean_name(F.col("raw")).alias("c")).first().c == cleaned
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_names_table_matches_model(spark, data_root, folder):
+    from chatterlens.operators.dimensions import clean_names
+    from ingest_model import clean
+    rows = clean_names(tables.chat_messages(spark, f"{data_root}/{folder}")).collect()
+    assert len({r.raw for r in rows}) == len(rows)
+    for r in rows:
+        assert r.cleaned == clean(r.raw), r.raw
