@@ -16,22 +16,37 @@ from chatterlens.functions.expressions import percent, rounded_ratio
 WORDS_PER_NOVEL = 50_000
 
 
-def engagement_rates(recap: DataFrame) -> DataFrame:
-    """Rounded activity rates and percentages of each recap row."""
+RATE_COLUMNS = ("messages_per_active_day", "novels", "active_percent", "night_owl_percent",
+                "early_bird_percent", "weekend_percent", "hype_percent", "screaming_percent",
+                "positive_percent")
+
+
+def rate_columns() -> dict[str, Column]:
+    """The rounded rates as expressions over recap columns."""
     c = F.col
     total = c("total_messages")
     pos, neg = c("sentiment_positive"), c("sentiment_negative")
-    return recap.select(
-        "account_id",
-        rounded_ratio(total, c("days_active")).alias("messages_per_active_day"),
-        rounded_ratio(c("total_words"), F.lit(WORDS_PER_NOVEL)).alias("novels"),
-        percent(c("days_active"), c("total_days_span")).alias("active_percent"),
-        percent(c("night_owl_count"), total).alias("night_owl_percent"),
-        percent(c("early_bird_count"), total).alias("early_bird_percent"),
-        percent(c("weekend_count"), total).alias("weekend_percent"),
-        percent(c("hype_person_count"), total).alias("hype_percent"),
-        percent(c("screaming_count"), total).alias("screaming_percent"),
-        F.when(pos + neg > 0, percent(pos, pos + neg)).alias("positive_percent"))
+    return {
+        "messages_per_active_day": rounded_ratio(total, c("days_active")),
+        "novels": rounded_ratio(c("total_words"), F.lit(WORDS_PER_NOVEL)),
+        "active_percent": percent(c("days_active"), c("total_days_span")),
+        "night_owl_percent": percent(c("night_owl_count"), total),
+        "early_bird_percent": percent(c("early_bird_count"), total),
+        "weekend_percent": percent(c("weekend_count"), total),
+        "hype_percent": percent(c("hype_person_count"), total),
+        "screaming_percent": percent(c("screaming_count"), total),
+        "positive_percent": F.when(pos + neg > 0, percent(pos, pos + neg)),
+    }
+
+
+def with_rates(recap: DataFrame) -> DataFrame:
+    """The recap with its rate columns added (no join back to the recap)."""
+    return recap.withColumns(rate_columns())
+
+
+def engagement_rates(recap: DataFrame) -> DataFrame:
+    """Rounded activity rates and percentages of each recap row."""
+    return with_rates(recap).select("account_id", *RATE_COLUMNS)
 
 
 def chronotype_expr(night: Column, early: Column) -> Column:
@@ -47,29 +62,28 @@ def daypart_expr(hour: Column) -> Column:
             .otherwise(F.lit("night")))
 
 
-def chronotypes(recap: DataFrame, rates: DataFrame | None = None) -> DataFrame:
-    rates = rates if rates is not None else engagement_rates(recap)
-    joined = recap.select("account_id", "peak_hour").join(rates, "account_id")
-    return joined.select(
+def chronotypes(recap: DataFrame) -> DataFrame:
+    return with_rates(recap).select(
         "account_id",
         chronotype_expr(F.col("night_owl_percent"), F.col("early_bird_percent")).alias("chronotype"),
         daypart_expr(F.col("peak_hour")).alias("peak_daypart"))
 
 
-def chronotype_segments(recap: DataFrame, types: DataFrame | None = None) -> DataFrame:
+def chronotype_segments(recap: DataFrame) -> DataFrame:
     """Accounts and messages per (chronotype, peak part of day) segment."""
-    types = types if types is not None else chronotypes(recap)
-    joined = types.join(recap.select("account_id", "total_messages"), "account_id")
+    r = with_rates(recap)
+    joined = r.select(
+        chronotype_expr(F.col("night_owl_percent"), F.col("early_bird_percent")).alias("chronotype"),
+        daypart_expr(F.col("peak_hour")).alias("peak_daypart"), "total_messages")
     return (joined.groupBy("chronotype", "peak_daypart")
             .agg(F.count(F.lit(1)).alias("accounts"),
                  F.sum("total_messages").cast("bigint").alias("messages"))
             .withColumn("avg_messages", F.col("messages") / F.col("accounts")))
 
 
-def recap_summary(recap: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+def recap_summary(recap: DataFrame) -> DataFrame:
     """The closing card: headline numbers, favourites and mood (50 if none)."""
-    rates = rates if rates is not None else engagement_rates(recap)
-    r = recap.join(rates.select("account_id", "positive_percent"), "account_id")
+    r = with_rates(recap)
     first_emoji = F.try_element_at("top_emojis", F.lit(1))
     return r.select(
         "account_id", "total_messages", "total_words", "days_active",
@@ -91,15 +105,14 @@ def _first_names(items: str, field: str, n: int = 5) -> Column:
     return F.array_join(F.transform(F.slice(F.col(items), 1, n), lambda e: e[field]), ", ")
 
 
-def deck_highlights(recap: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+def deck_highlights(recap: DataFrame) -> DataFrame:
     """The highlights each recap earns, in deck order.
 
     One row per earned highlight: its position in the deck (1-based, over
     the highlights the account earns), id, the value it shows as text and
     whether its second, "notable" threshold is passed.
     """
-    rates = rates if rates is not None else engagement_rates(recap)
-    r = recap.join(rates, "account_id")
+    r = with_rates(recap)
     c = F.col
     night, early = c("night_owl_percent"), c("early_bird_percent")
     chrono = chronotype_expr(night, early)
