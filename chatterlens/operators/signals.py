@@ -22,10 +22,10 @@ LEGACY_SIGNAL_COLUMNS = ("sentiment_positive", "sentiment_negative",
 
 
 def signal_predicates(contents: str = "contents", attachments: str = "attachments",
-                      ts: str = "ts") -> dict[str, Column]:
+                      ts: str = "ts", lowered: Column | None = None) -> dict[str, Column]:
     """One boolean per signal; each message is tested once per signal."""
     c = F.col(contents)
-    low = lower_text(c)
+    low = lowered if lowered is not None else lower_text(c)
     hour = utc_hour(ts)
     weekday = F.dayofweek(utc_date(ts))
     return {
@@ -45,9 +45,10 @@ def signal_predicates(contents: str = "contents", attachments: str = "attachment
     }
 
 
-def legacy_signal_predicates(contents: str = "contents") -> dict[str, Column]:
+def legacy_signal_predicates(contents: str = "contents",
+                             lowered: Column | None = None) -> dict[str, Column]:
     """Tone and correcting signals with the older, longer term lists."""
-    low = lower_text(F.col(contents))
+    low = lowered if lowered is not None else lower_text(F.col(contents))
     return {
         "sentiment_positive": contains_any(low, terms.POSITIVE_TERMS_LEGACY),
         "sentiment_negative": contains_any(low, terms.NEGATIVE_TERMS_LEGACY),
@@ -55,18 +56,26 @@ def legacy_signal_predicates(contents: str = "contents") -> dict[str, Column]:
     }
 
 
-def signal_aggs(prefix: str = "") -> list[Column]:
-    return [F.count_if(p).alias(prefix + name) for name, p in signal_predicates().items()]
+def signal_aggs(prefix: str = "", lowered: Column | None = None) -> list[Column]:
+    preds = signal_predicates(lowered=lowered)
+    return [F.count_if(p).alias(prefix + name) for name, p in preds.items()]
 
 
-def legacy_signal_aggs(prefix: str = "") -> list[Column]:
-    return [F.count_if(p).alias(prefix + name) for name, p in legacy_signal_predicates().items()]
+def legacy_signal_aggs(prefix: str = "", lowered: Column | None = None) -> list[Column]:
+    preds = legacy_signal_predicates(lowered=lowered)
+    return [F.count_if(p).alias(prefix + name) for name, p in preds.items()]
+
+
+def with_lowered(messages: DataFrame, name: str = "_lowered") -> DataFrame:
+    """Add the lower-cased text once, for the many tone tests that read it."""
+    return messages.withColumn(name, lower_text(F.col("contents")))
 
 
 def signal_counts(messages: DataFrame, year="all",
                   keys: Sequence[str] = ACCOUNT) -> DataFrame:
     """All thirteen signal counts in one pass over the messages."""
-    return in_year(messages, year).groupBy(*keys).agg(*signal_aggs())
+    m = with_lowered(in_year(messages, year))
+    return m.groupBy(*keys).agg(*signal_aggs(lowered=F.col("_lowered")))
 
 
 def signal_counts_legacy(messages: DataFrame, year="all",

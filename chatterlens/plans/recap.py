@@ -36,8 +36,9 @@ from chatterlens.functions.expressions import (lower_text, month_label, utc_date
                                                weekday_name)
 from chatterlens.operators import rankings as rk
 from chatterlens.operators import sequences as seq
-from chatterlens.operators.common import in_year
-from chatterlens.operators.signals import SIGNAL_COLUMNS, legacy_signal_aggs, signal_aggs
+from chatterlens.operators.common import in_year, spread
+from chatterlens.operators.signals import (SIGNAL_COLUMNS, legacy_signal_aggs, signal_aggs,
+                                           with_lowered)
 from chatterlens.operators.volume import day_span, finish_text_volume, text_volume_aggs
 
 PROFILES = ("current", "legacy")
@@ -66,9 +67,11 @@ def _entries_to_map(entries: Column, key: str, value: str) -> Column:
 
 
 def _fused(m: DataFrame, keys: Sequence[str]) -> DataFrame:
-    base = m.groupBy(*keys).agg(
+    low = F.col("_lowered")
+    base = with_lowered(m).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_messages"),
-        *text_volume_aggs(), *signal_aggs(), *legacy_signal_aggs(prefix="legacy_"),
+        *text_volume_aggs(), *signal_aggs(lowered=low),
+        *legacy_signal_aggs(prefix="legacy_", lowered=low),
         *rk.longest_message_aggs(),
         utc_date(F.min("ts")).alias("first_message_date"),
         utc_date(F.max("ts")).alias("last_message_date"))
@@ -218,7 +221,7 @@ class RecapTable:
 
 def recap_table(scoped: DataFrame, keys: Sequence[str]) -> RecapTable:
     keys = tuple(keys)
-    m = scoped.select(*keys, "ts", "contents", "attachments", "channel_name")
+    m = spread(scoped.select(*keys, "ts", "contents", "attachments", "channel_name"))
     calendar, channels = _calendar(m, keys)
     joined = (_fused(m, keys)
               .join(calendar, list(keys), "left")
