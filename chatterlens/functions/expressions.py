@@ -22,8 +22,8 @@ _WS = r"[\s\p{Z}\x{FEFF}]"
 _TRIM_PATTERN = rf"^{_WS}+|{_WS}+\z"
 
 # Characters whose upper case is several characters under Java's full case
-# mapping but themselves under the one-to-one mapping the reference SQL
-# engine uses: ŉ ǰ ΐ ΰ և ẖ ẗ ẘ ẙ ẚ and the Latin and Armenian ligatures.
+# mapping but themselves under the one-to-one mapping of SQL engines such
+# as DuckDB: ŉ ǰ ΐ ΰ և ẖ ẗ ẘ ẙ ẚ and the Latin and Armenian ligatures.
 _MULTI_UPPER_CHARS = "ŉǰΐΰևẖẗẘẙẚﬀﬁﬂﬃﬄﬅﬆﬓﬔﬕﬖﬗ"
 # Capital dotted I and capital sigma lower-case to i and σ one-to-one.
 _LOWER_FROM, _LOWER_TO = "İΣ", "iσ"

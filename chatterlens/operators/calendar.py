@@ -129,7 +129,7 @@ def most_active_month(messages: DataFrame, year="all", keys=ACCOUNT) -> DataFram
     return most_active_month_from(calendar_rows(messages, year, keys), keys)
 
 
-# Reference SQL (DuckDB) over the chat_messages table, all time.
+# Expected-result SQL (DuckDB) over the chat_messages table, all time.
 _UTC = "WITH m AS (SELECT *, timezone('UTC', ts) AS uts FROM chat_messages)"
 
 HOURLY_DISTRIBUTION_SQL = f"""{_UTC}

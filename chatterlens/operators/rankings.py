@@ -140,7 +140,7 @@ def longest_message(messages: DataFrame, year="all", keys: Sequence[str] = ACCOU
                       F.col("_longest.t").alias("longest_message"))
 
 
-# Reference SQL (DuckDB) over the chat_messages table.
+# Expected-result SQL (DuckDB) over the chat_messages table.
 TOP_CHANNELS_SQL = """
 WITH c AS (SELECT account_id, channel_name, count(*) AS n FROM chat_messages GROUP BY 1, 2),
 r AS (SELECT account_id, coalesce(channel_name, 'Unknown Channel') AS channel_name, n,

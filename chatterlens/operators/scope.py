@@ -86,7 +86,7 @@ def fleet_year_totals(messages: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(has_text(c), word_count(c))), F.lit(0)).cast("bigint").alias("words")))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 AVAILABLE_YEARS_SQL = """
 SELECT account_id, CAST(year(timezone('UTC', ts)) AS BIGINT) AS year,
        CAST(count(*) AS BIGINT) AS message_count

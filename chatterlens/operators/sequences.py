@@ -75,7 +75,7 @@ def longest_streak(messages: DataFrame, year="all", keys: Sequence[str] = ACCOUN
     return streak_from(active_dates(messages, year, keys), keys)
 
 
-# Reference SQL (DuckDB) over the chat_messages table, all time.
+# Expected-result SQL (DuckDB) over the chat_messages table, all time.
 BURST_SEQUENCES_SQL = """
 WITH o AS (
   SELECT account_id, ts,

@@ -87,7 +87,7 @@ def _like_any(terms_: Sequence[str]) -> str:
     return "(" + " OR ".join(f"lower(contents) LIKE '%{t}%'" for t in terms_) + ")"
 
 
-# Reference SQL (DuckDB) over the chat_messages table, all time.
+# Expected-result SQL (DuckDB) over the chat_messages table, all time.
 SIGNAL_COUNTS_SQL = f"""
 SELECT account_id,
   CAST(count_if(contents = upper(contents) AND contents <> lower(contents) AND length(contents) > 3) AS BIGINT) AS screaming_count,

@@ -91,7 +91,7 @@ def ghosting_days(messages: DataFrame, year="all",
     return ghosting_from(date_stats(messages, year, keys), keys)
 
 
-# Reference SQL (DuckDB) over the chat_messages table, all time.
+# Expected-result SQL (DuckDB) over the chat_messages table, all time.
 TOTAL_MESSAGES_SQL = """
 SELECT account_id, CAST(count(*) AS BIGINT) AS total_messages
 FROM chat_messages GROUP BY account_id
