@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -14,7 +15,7 @@ def row_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
     Bounds what a task keeps in Python at once however long single values are.
     """
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         slot = np.cumsum(sizes) // max_bytes
         cuts = np.flatnonzero(np.diff(slot)) + 1
         edges = [0, *cuts.tolist(), batch.num_rows]
