@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm import bpe
+from chatterlens.llm import bpe, neardup, packing, topk
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,20 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; one row per piece, with a checksum of its ids."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, class_id``: every document's class of exact and near copies."""
+    return neardup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    return topk.top_inner_products(_table(spark, folder, "embeddings"), every=20, k=20)
