@@ -23,10 +23,3 @@ def row_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             if stop > start:
                 yield batch.slice(start, stop - start)
 
-
-def int_lists(packed: list[bytes], dtype=np.int32) -> pa.ListArray:
-    """A list array from each row's packed little-endian integers."""
-    width = np.dtype(dtype).itemsize
-    offsets = np.zeros(len(packed) + 1, np.int32)
-    np.cumsum([len(p) // width for p in packed], out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype)))

@@ -20,19 +20,18 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chatterlens.llm.arrow import int_lists, row_slices
+from chatterlens.llm.arrow import row_slices
+from chatterlens.llm.wordids import WordEncoder, spread
+from chatterlens.llm.words import blank_led_words
 
-#: Words and chunks of text whose ids a task keeps; beyond it, it starts afresh.
-REMEMBERED = 600_000
 #: Below this character the `regex` module and the library's own splitter know the same letters.
 SAME_TABLES_BELOW = "\u0530"
-#: Marks a chunk that stands for exactly the text behind the mark.
-AS_IS = "\r"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -108,63 +107,42 @@ class ByteLevelCodec:
         spec = json.loads(source)
         self.splitter = Tokenizer.from_str(source).pre_tokenizer
         self.trie = PrefixTrie(spec["model"]["vocab"], spec["model"]["merges"])
-        self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         byte_of = _bytes_by_character()
         self.shown = {byte: char for char, byte in byte_of.items()}
-        self.token_bytes = {i: bytes(map(byte_of.__getitem__, t)) for t, i in spec["model"]["vocab"].items()
-                            if t not in self.special}
-        self.token_bytes |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as packed 32-bit integers; special tokens in a text count as such."""
-        if len(self.chunks) > REMEMBERED or len(self.words) > REMEMBERED:
-            self.chunks.clear()
-            self.words.clear()
-        chunks = [self._chunks(text) for text in texts]
-        new = set().union(*chunks).difference(self.chunks)
-        split = {chunk: self._words(chunk) for chunk in new}
-        for word, ids in self.trie.encode(set().union(*split.values()).difference(self.words)):
-            self.words[word] = np.array(ids, np.int32).tobytes()
-        for chunk, words in split.items():
-            self.chunks[chunk] = self.special.get(chunk[1:]) or b"".join([self.words[w] for w in words])
-        encoded = [b"".join([self.chunks[c] for c in row]) for row in chunks]
-        for chunk in new:
-            if chunk[0:1] == AS_IS:
-                del self.chunks[chunk]
-        return encoded
-
-    def _chunks(self, text: str) -> list[str]:
-        """Cut a text where no word can reach across.
-
-        A chunk stands for a blank and itself, or for itself if it begins with a
-        line feed; one marked AS_IS stands for all behind the mark.
-        """
-        if any(s in text for s in self.special):
-            return [AS_IS + part for part in self.special_pattern.split(text) if part]
-        words = text.split()
-        if not words or sum(map(len, words)) + len(words) - 1 != len(text):
-            return [AS_IS + text]
-        # All white space stands alone, so each white space character opens a chunk.
-        chunks = text.replace("\n", " \n").split(" ")
-        chunks[0] = AS_IS + chunks[0]
-        return chunks
-
-    def _words(self, chunk: str) -> list[str]:
-        if chunk[:1] == AS_IS:
-            if chunk[1:] in self.special:
-                return []
-            chunk = chunk[1:]
-        elif chunk[:1] != "\n":
-            chunk = " " + chunk
-        if max(chunk, default="") < SAME_TABLES_BELOW:
-            return [w.encode().decode("latin-1").translate(self.shown) for w in WORDS.findall(chunk)]
-        return [w for w, _ in self.splitter.pre_tokenize_str(chunk)]
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        tokens = {i: bytes(map(byte_of.__getitem__, t)) for t, i in spec["model"]["vocab"].items()
+                  if t not in self.special} | {i: t.encode() for t, i in self.special.items()}
+        tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_lengths = np.array([len(t) for t in tokens])
+        self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
+        # No token reaches from a word into the blanks behind it, so words are encoded
+        # together with the blanks before them.
+        encoder = WordEncoder(blank_led_words, self._encode_words, self._encode_text, np.arange(256, dtype=np.uint8))
+        self.encode = encoder.encode
+
+    def decode(self, ids: np.ndarray, borders: np.ndarray) -> pa.Array:
+        """The texts of encoded rows, given as by ``encode``."""
+        lengths = self.token_lengths[ids]
+        data = spread(self.token_starts[ids], lengths, self.token_bytes).tobytes()
+        borders = np.concatenate([[0], np.cumsum(lengths)])[borders].tolist()
+        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(borders, borders[1:])], pa.string())
+
+    def _encode_words(self, chunks: list[str]) -> list[list[int]]:
+        split = list(map(self._split, chunks))
+        ids = dict(self.trie.encode(set().union(*split)))
+        return [ids[words[0]] if len(words) == 1 else [i for w in words for i in ids[w]] for words in split]
+
+    def _encode_text(self, text: str) -> list[int]:
+        parts = [part for part in self.special_pattern.split(text) if part]
+        return [i for part in parts for i in
+                ([self.special[part]] if part in self.special else self._encode_words([part])[0])]
+
+    def _split(self, text: str) -> list[str]:
+        if max(text) < SAME_TABLES_BELOW:
+            return [w.encode().decode("latin-1").translate(self.shown) for w in WORDS.findall(text)]
+        return [w for w, _ in self.splitter.pre_tokenize_str(text)]
 
 
 def _bytes_by_character() -> dict[str, int]:
@@ -184,23 +162,25 @@ def _read(path: str) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of int) of every document.
+def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """``doc_id``, ``ids`` (array of int) and ``text``, decoded from the ids, of every document.
 
     ``vocabulary_path`` names a byte-level BPE file of the ``tokenizers`` library
-    and is read on the driver.  A null text counts as empty and gives no ids.
-    Rows are kept one for one, repeated ones included; other columns are ignored.
+    and is read on Spark's driver.  A special token's text counts as the token.  A null
+    text counts as empty and gives no ids.  Rows are kept one for one, repeated
+    ones included; other columns are ignored.
     """
     source = _read(vocabulary_path)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(source)
-        for rows in row_slices(batches, "text"):
-            ids = int_lists(codec.encode([text or "" for text in rows["text"].to_pylist()]))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
+        for rows in row_slices(batches, "text", 2 << 20):
+            ids, borders = codec.encode(rows["text"])
+            lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], lists, codec.decode(ids, borders)], ["doc_id", "ids", "text"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, ids array<int>")
+        convert, "doc_id long, ids array<int>, text string")
 
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -210,9 +190,11 @@ def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(source)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
-                texts = pa.array([codec.decode(i.as_py()) if i.is_valid else "" for i in rows["ids"]], pa.string())
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], texts], ["doc_id", "ids", "text"])
+            for start in range(0, batch.num_rows, 100):
+                rows = batch.slice(start, 100)
+                ids = rows["ids"]
+                borders = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())])
+                texts = codec.decode(ids.flatten().to_numpy(), borders)
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], ids, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -24,9 +24,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     ``doc_id, n_tokens, ids_sha256`` (of the decimal ids joined by commas) and
     ``decoded_sha256`` (of the decoded text).
     """
-    path = _vocabulary("byte_bpe_50k.json")
-    encoded = bpe.encode_documents(_table(spark, folder, "documents"), path)
-    return bpe.decode_documents(encoded, path).select(
+    return bpe.round_trip(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
