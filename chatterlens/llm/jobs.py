@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm import bpe, neardup, packing, topk
+from chatterlens.llm import bpe, hmm, langid, neardup, packing, topk, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +18,11 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _remainder(of: int) -> Column:
+    """A document's fold: which rows a model may learn from and which are held out."""
+    return F.crc32(F.col("doc_id").cast("long").cast("string")) % of
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; one row of digests per document.
 
@@ -45,3 +50,26 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     return topk.top_inner_products(_table(spark, folder, "embeddings"), every=20, k=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from four folds of five; ``held_out`` marks the fifth."""
+    docs = _table(spark, folder, "documents")
+    model = langid.train_languages(docs.where(_remainder(5) != 0))
+    return langid.identify_languages(docs, model).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "fit")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from labels of two folds of three; ``held_out`` marks the third."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train_toxicity(docs, _table(spark, folder, "labels").where(_remainder(3) != 1))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, learned from six folds of seven; ``held_out`` marks the seventh."""
+    docs = _table(spark, folder, "documents")
+    return hmm.score_documents(docs, docs.where(_remainder(7) != 2)).withColumn("held_out", _remainder(7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -25,12 +25,12 @@ class WordEncoder:
 
     ``cut`` finds the words (row, start and end of each in a column's bytes), and
     ``encode_words`` and ``encode_text`` give the ids of distinct new words and of
-    odd texts.  Words count as equal if their bytes under ``fold`` are.  Up to
+    odd texts (without it, none is odd).  Words count as equal if their bytes under ``fold`` are.  Up to
     ``keep`` words are remembered; beyond it, those that the current column lacks go.
     """
 
     def __init__(self, cut: Callable, encode_words: Callable[[list[str]], list[list[int]]],
-                 encode_text: Callable[[str], list[int]], fold: np.ndarray, keep: int = 600_000):
+                 encode_text: Callable[[str], list[int]] | None, fold: np.ndarray, keep: int = 600_000):
         self.cut, self.encode_words, self.encode_text, self.fold, self.keep = cut, encode_words, encode_text, fold, keep
         self.numbers = np.zeros(0, np.uint64)
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
@@ -38,7 +38,7 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and where each text's ids begin in them, then the end (null: no ids)."""
         column = column.fill_null("")
-        odd = pc.match_substring_regex(column, ODD)
+        odd = pc.match_substring_regex(column, ODD if self.encode_text else r"\A\b\B")
         data, offsets = text_bytes(pc.if_else(odd, "", column))
         rows, starts, ends = self.cut(data, offsets)
         lengths, ids = self._words(data, starts, ends)

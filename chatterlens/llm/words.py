@@ -15,6 +15,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes between words: space, and tab to carriage return.
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: ASCII bytes that aren't letters.
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Every byte with A-Z in lower case.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -50,9 +52,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and end of every word, in order."""
-    inside = ~BLANK[data]
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of every word, in order; ``between`` marks the bytes that part words."""
+    inside = ~between[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
