@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm import bpe, hmm, langid, neardup, packing, topk, toxicity
+from chatterlens.llm import bpe, hmm, langid, multiindex, neardup, packing, suffixes, topk, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     return hmm.score_documents(docs, docs.where(_remainder(7) != 2)).withColumn("held_out", _remainder(7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors that every hundredth one finds in the inverted multi-index."""
+    return multiindex.nearest_neighbours(_table(spark, folder, "embeddings"), every=100, k=10)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once strings of 400 bytes that repeat in the corpus are removed."""
+    return suffixes.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
