@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import DataType, StructField, StructType
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -23,3 +24,7 @@ def row_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             if stop > start:
                 yield batch.slice(start, stop - start)
 
+
+def with_fields(schema: StructType, **added: str) -> StructType:
+    """A schema with further fields, given by name and type."""
+    return StructType([*schema, *(StructField(name, DataType.fromDDL(kind)) for name, kind in added.items())])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm import bpe, hmm, langid, multiindex, neardup, packing, suffixes, topk, toxicity
+from chatterlens.llm import bpe, hmm, langid, multiindex, neardup, packing, pagetext, suffixes, topk, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,7 +56,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learned from four folds of five; ``held_out`` marks the fifth."""
     docs = _table(spark, folder, "documents")
     model = langid.train_languages(docs.where(_remainder(5) != 0))
-    return langid.identify_languages(docs, model).select(
+    return langid.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "fit")
 
 
@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from labels of two folds of three; ``held_out`` marks the third."""
     docs = _table(spark, folder, "documents")
     model = toxicity.train_toxicity(docs, _table(spark, folder, "labels").where(_remainder(3) != 1))
-    return toxicity.toxicity_scores(docs, model).select(
+    return toxicity.toxicity_scores(docs.select("doc_id", "text"), model).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -84,3 +84,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once strings of 400 bytes that repeat in the corpus are removed."""
     return suffixes.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's main text and its length in characters."""
+    return pagetext.extract_pages(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

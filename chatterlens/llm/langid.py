@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.llm.arrow import row_slices
+from chatterlens.llm.arrow import row_slices, with_fields
 from chatterlens.llm.words import LOWER, NO_LETTER, text_bytes
 
 #: Slots of the filter, as a power of two, and the multipliers that give an n-gram's slots.
@@ -99,7 +99,7 @@ def train_languages(docs: DataFrame) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, fit`` of every row.
+    """``docs`` with ``lang_pred, score, fit``; columns with these names are replaced.
 
     ``score`` is the language's part of what all languages contain of the text.
     ``fit`` compares the share of the text's n-grams that the language contains
@@ -126,12 +126,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best = share.argmax(axis=0)
             fit = share[best, np.arange(batch.num_rows)]
             names = pa.array(model.languages or ["und"]).take(pa.array(best))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["has_letter"], names, pa.array(
-                fit / np.maximum(share.sum(axis=0), 1e-9)), pa.array(fit)], ["doc_id", "has_letter", "lang_pred", "score", "fit"])
-
-    text = F.col("text").cast("string")
-    known = F.col("has_letter")
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias(
-        "has_letter")).mapInArrow(identify, "doc_id long, has_letter boolean, lang_pred string, score double, fit double").select(
-        "doc_id", F.when(known, F.col("lang_pred")).otherwise("und").alias("lang_pred"),
-        *(F.when(known, F.col(c)).otherwise(0.0).alias(c) for c in ("score", "fit")))
+            score = pa.array(fit / np.maximum(share.sum(axis=0), 1e-9))
+            yield pa.RecordBatch.from_arrays([*batch.columns, names, score, pa.array(fit)], schema.names)
+
+    docs = docs.drop("lang_pred", "score", "fit").withColumn("text", F.col("text").cast("string"))
+    schema = with_fields(docs.schema, lang_pred="string", score="double", fit="double")
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return docs.mapInArrow(identify, schema).withColumns(
+        {"lang_pred": F.when(lettered, F.col("lang_pred")).otherwise("und"),
+         "score": F.when(lettered, F.col("score")).otherwise(0.0), "fit": F.when(lettered, F.col("fit")).otherwise(0.0)})

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.llm.arrow import row_slices
+from chatterlens.llm.arrow import row_slices, with_fields
 from chatterlens.llm.components import stored
 from chatterlens.llm.wordids import spread
 from chatterlens.llm.words import text_bytes, word_numbers
@@ -169,13 +169,14 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Removes every byte that lies in a string of ``length`` bytes that also starts
     anywhere else in the texts, the same one included.  All texts are judged as they
     are given, and no string reaches from one text into another.  ``kept`` holds the
-    remaining bytes in a row, which may begin or end within a character;
-    ``n_spans`` counts the removed runs.  A null text counts as empty.  Rows are kept
-    one for one with all their columns; a repeated row repeats all its strings.
+    remaining bytes in a row, which may begin or end within a character, and ``text``
+    becomes all whole characters of them; ``n_spans`` counts the removed runs.  A null text counts as empty.  Rows are kept
+    one for one with all their other columns; a repeated row repeats all its strings.
     """
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "spans")
     keyed = _keyed(docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit(""))))
     joined = keyed.join(repeated_spans(keyed, length).hint("merge"), ["_id", "_digest"], "left").select(*docs.columns, "spans")
-    schema = joined.drop("spans").schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    schema = with_fields(joined.drop("spans").schema, kept="binary", n_bytes="long", n_removed="long", n_spans="long")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text", 4 << 20):
@@ -190,6 +191,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 kept.append(b"".join([*left, data[at:]]))
                 counts.append((len(data), len(data) - len(kept[-1]), runs))
             added = [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts))]
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["spans"]).columns, *added], schema.names)
+            batch = batch.drop_columns(["spans"])
+            text = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.set_column(batch.schema.get_field_index("text"), "text", text).columns,
+                                              *added], schema.names)
 
     return joined.mapInArrow(remove, schema)

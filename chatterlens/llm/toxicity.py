@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.llm.arrow import row_slices
+from chatterlens.llm.arrow import row_slices, with_fields
 from chatterlens.llm.components import stored
 from chatterlens.llm.wordids import WordEncoder
 from chatterlens.llm.words import LOWER, NO_LETTER, words
@@ -77,18 +77,18 @@ def _windows(toxic: bytes, ordinary: bytes) -> _Windows:
 
 
 def toxic_windows(docs: DataFrame, toxic: bytes, ordinary: bytes) -> DataFrame:
-    """``doc_id, n_toxic, n_windows`` of every row (null text: no windows)."""
+    """``docs`` with ``n_toxic, n_windows`` (null text: no windows); columns with these names are replaced."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _windows(toxic, ordinary)
         for rows in row_slices(batches, "text", 2 << 20):
             marks, borders = windows.count(rows["text"])
             n_toxic = np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[borders])
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(n_toxic), pa.array(np.diff(borders))],
-                                             ["doc_id", "n_toxic", "n_windows"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(n_toxic), pa.array(np.diff(borders))], schema.names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        count, "doc_id long, n_toxic long, n_windows long")
+    docs = docs.drop("n_toxic", "n_windows").withColumn("text", F.col("text").cast("string"))
+    schema = with_fields(docs.schema, n_toxic="long", n_windows="long")
+    return docs.mapInArrow(count, schema)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -135,7 +135,7 @@ def _fit(counted: np.ndarray) -> tuple[float, float, float]:
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher for toxic texts) of every row; a null text counts as empty."""
+    """``docs`` with ``score`` (0 to 1, higher for toxic texts), also if it had one; a null text counts as empty."""
     constant, toxic, length = model.weights
-    return toxic_windows(docs, model.toxic, model.ordinary).select("doc_id", (1 / (1 + F.exp(
-        -(constant + toxic * F.log1p("n_toxic") + length * F.log1p("n_windows"))))).alias("score"))
+    return toxic_windows(docs, model.toxic, model.ordinary).withColumn("score", 1 / (1 + F.exp(
+        -(constant + toxic * F.log1p("n_toxic") + length * F.log1p("n_windows"))))).drop("n_toxic", "n_windows")
