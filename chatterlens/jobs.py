@@ -57,12 +57,19 @@ def busiest_day(spark, root): return cal.busiest_day(_messages(spark, root))
 def most_active_month(spark, root): return cal.most_active_month(_messages(spark, root))
 
 
+def yearly_distribution(spark, root): return cal.yearly_distribution(_messages(spark, root))
+def weekly_activity(spark, root): return cal.weekly_activity(_messages(spark, root))
+
+
 # Sequences.
 def longest_streak(spark, root): return seq.longest_streak(_messages(spark, root))
 def burst_sequences(spark, root): return seq.burst_sequences(_messages(spark, root))
 def conversation_starters(spark, root): return seq.conversation_starters(_messages(spark, root))
 
 
+def channel_recap(spark, root): return seq.channel_recap(_messages(spark, root))
+
+
 # Signals.
 def signal_counts(spark, root): return sig.signal_counts(_messages(spark, root))
 def signal_counts_legacy(spark, root): return sig.signal_counts_legacy(_messages(spark, root))
@@ -77,6 +84,7 @@ def top_channels_2024(spark, root):
     return rk.top_channels(_messages(spark, root), year=FLAGSHIP_YEAR)
 
 
+def top_channels_by_year(spark, root): return rk.top_channels_by_year(_messages(spark, root))
 def top_words(spark, root): return rk.top_words(_messages(spark, root))
 def top_emojis(spark, root): return rk.top_emojis(_messages(spark, root))
 def top_emoji_names(spark, root): return rk.top_emoji_names(_messages(spark, root))
@@ -169,11 +177,14 @@ def archive_available_years(spark, root):
     return ing.archive_available_years(ing.ingest_archives(_entries(spark, root)))
 
 
-def convert_message_files(spark, root): return ing.convert_message_files(_entries(spark, root))
+def convert_message_files(spark, root):
+    return sinks.stored_dataset(ing.convert_message_files(_entries(spark, root)),
+                                _run_folder(spark, "convert_message_files", root))
 
 
 def convert_export_folders(spark, root):
-    return ing.convert_export_folders(tables.uploads(spark, root), _entries(spark, root))
+    return sinks.stored_dataset(ing.convert_export_folders(tables.uploads(spark, root), _entries(spark, root)),
+                                _run_folder(spark, "convert_export_folders", root))
 
 
 def upsert_reuploads(spark, root):

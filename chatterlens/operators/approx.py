@@ -1,57 +1,29 @@
 """Approximate per-account word rankings with a guaranteed error bound.
 
-Exact rankings shuffle every distinct (account, word) pair.  Here each
-task reduces its own tokens to a Misra-Gries summary per account: exact
-in-task counts minus the (k+1)-th largest, keeping at most ``k`` words.
-Such a summary under-counts a word by at most n_task / (k + 1), and
-summaries add up: the summed estimates under-count by at most N / (k + 1)
-for an account with N kept tokens.  Only at most ``k`` rows per account
-and task are shuffled, however large the account or its vocabulary.
+Exact rankings shuffle every distinct (account, word) pair.  Here each task keeps
+one sketch of frequent items per account, whose size doesn't depend on the
+account's messages or vocabulary, and only sketches are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.operators.common import ACCOUNT, in_year, top_k
+from chatterlens.operators.common import ACCOUNT, in_year
 from chatterlens.operators.rankings import word_tokens
 
-SUMMARY_SCHEMA = "account_id string, word string, estimate bigint"
-
-
-def summary_size(error: float) -> int:
-    """Counters per task so that the under-count stays within ``error`` * N."""
-    return max(1, math.ceil(1.0 / error) - 1)
-
-
-def _summarize(k: int):
-    def summarize(batches):
-        counts: dict[str, Counter] = defaultdict(Counter)
-        for pdf in batches:
-            for (account, word), n in pdf.groupby(["account_id", "word"]).size().items():
-                counts[account][word] += int(n)
-        for account, words in counts.items():
-            top = words.most_common(k + 1)
-            cut = top[k][1] if len(top) > k else 0
-            kept = [(w, n - cut) for w, n in top[:k] if n > cut]
-            if kept:
-                yield pd.DataFrame({"account_id": account, "word": [w for w, _ in kept],
-                                    "estimate": [n for _, n in kept]})
-    return summarize
-
 
 def approx_top_words(messages: DataFrame, year="all", n: int = 20,
                      error: float = 0.001) -> DataFrame:
     """About the ``n`` most used kept words per account, each count within ``error`` * N."""
-    tokens = (word_tokens(in_year(messages, year), ACCOUNT)
-              .where(~F.col("is_emoji_tag")).select("account_id", "word"))
-    summaries = tokens.mapInPandas(_summarize(summary_size(error)), SUMMARY_SCHEMA)
-    estimates = summaries.groupBy("account_id", "word").agg(
-        F.sum("estimate").cast("bigint").alias("word_count"))
-    ranked = top_k(estimates, ACCOUNT, [F.desc("word_count"), F.asc("word")], n)
-    return ranked.select("account_id", F.col("rank").cast("int"), "word", "word_count")
+    # A sketch that tracks m items is off by at most 3.5 / m of all it has seen.
+    tracked = max(n, math.ceil(3.5 / error))
+    tokens = word_tokens(in_year(messages, year), ACCOUNT).where(~F.col("is_emoji_tag"))
+    tops = tokens.groupBy("account_id").agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("top"))
+    ranked = tops.select("account_id", F.posexplode(F.array_sort(F.transform(
+        "top", lambda t: F.struct((-t["count"]).alias("order"), t["item"].alias("word"))))).alias("at", "t"))
+    return ranked.select("account_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("t.word").alias("word"),
+                         (-F.col("t.order")).cast("bigint").alias("word_count"))

@@ -97,6 +97,19 @@ def most_active_month_from(counts: DataFrame, keys: Sequence[str] = ACCOUNT) ->
 
 # Operators over messages, each with an optional UTC year scope.
 
+def yearly_distribution(messages: DataFrame, year="all", keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Messages per key and UTC year with at least one."""
+    return yearly_from(calendar_counts(messages, year, keys), keys)
+
+
+def weekly_activity(messages: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Messages per key and ISO week; a week belongs to the year that holds its Thursday."""
+    start = F.date_trunc("week", "date").cast("date")
+    weeks = _sum_by(calendar_counts(messages, keys=keys).withColumn("week_start", start), keys, "week_start")
+    return weeks.select(*keys, F.extract(F.lit("YEAROFWEEK"), "week_start").cast("bigint").alias("iso_year"),
+                        F.weekofyear("week_start").cast("bigint").alias("iso_week"), "week_start", "message_count")
+
+
 def hourly_distribution(messages: DataFrame, year="all", keys=ACCOUNT) -> DataFrame:
     return hourly_from(calendar_rows(messages, year, keys), keys)
 
@@ -185,3 +198,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY n DESC, mo)
 SELECT account_id, mo AS most_active_month, CAST(n AS BIGINT) AS most_active_month_count
 FROM r WHERE rk = 1
 """
+
+YEARLY_DISTRIBUTION_SQL = """
+SELECT account_id, CAST(year(timezone('UTC', ts)) AS BIGINT) AS year, count(*) AS message_count
+FROM chat_messages GROUP BY 1, 2
+"""
+
+WEEKLY_ACTIVITY_SQL = """
+SELECT account_id, CAST(isoyear(timezone('UTC', ts)) AS BIGINT) AS iso_year,
+       CAST(week(timezone('UTC', ts)) AS BIGINT) AS iso_week,
+       CAST(date_trunc('week', timezone('UTC', ts)) AS DATE) AS week_start, count(*) AS message_count
+FROM chat_messages GROUP BY 1, 2, 3, 4
+"""

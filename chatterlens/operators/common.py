@@ -41,16 +41,3 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key group under ``order`` (a top-1)."""
     return top_k(df, keys, order, 1, "_first").drop("_first")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that yields fewer tasks than half the cluster's cores.
-
-    A large table scans as many tasks and is returned unchanged; a small
-    file with one row group would otherwise run all of its per-row work
-    in one task.  Only then are its rows dealt round-robin over the cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions import terms
-from chatterlens.functions.expressions import lower_text
+from chatterlens.functions.expressions import lower_text, utc_date
 from chatterlens.operators.common import ACCOUNT, in_year, top_k
 
 UNKNOWN_CHANNEL = "Unknown Channel"
@@ -35,6 +35,11 @@ def top_channels(messages: DataFrame, year="all", keys: Sequence[str] = ACCOUNT,
     return top_channels_from(channel_counts(messages, year, keys), keys, n)
 
 
+def top_channels_by_year(messages: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Each key's ten busiest channels of every UTC year."""
+    return top_channels(messages.withColumn("year", F.year(utc_date("ts")).cast("bigint")), keys=[*keys, "year"])
+
+
 def word_tokens(messages: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
     """Kept tokens of lower-cased text split on single spaces.
 
@@ -214,3 +219,15 @@ SELECT b.account_id, CAST(coalesce(b.mx, 0) AS BIGINT) AS longest_message_length
        (SELECT min(contents) FROM l WHERE l.account_id = b.account_id AND l.n = b.mx) AS longest_message
 FROM b
 """
+
+TOP_CHANNELS_BY_YEAR_SQL = """
+WITH c AS (
+  SELECT account_id, CAST(year(timezone('UTC', ts)) AS BIGINT) AS year, channel_name AS name, count(*) AS n
+  FROM chat_messages GROUP BY 1, 2, 3),
+r AS (
+  SELECT account_id, year, coalesce(name, 'Unknown Channel') AS channel_name, n AS message_count,
+         row_number() OVER (PARTITION BY account_id, year
+                            ORDER BY n DESC, coalesce(name, 'Unknown Channel'), name NULLS FIRST) AS rank
+  FROM c)
+SELECT account_id, year, CAST(rank AS INTEGER) AS rank, channel_name, message_count FROM r WHERE rank <= 10
+"""

@@ -75,6 +75,21 @@ def longest_streak(messages: DataFrame, year="all", keys: Sequence[str] = ACCOUN
     return streak_from(active_dates(messages, year, keys), keys)
 
 
+def channel_recap(messages: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Messages, active days, first and last date and longest streak of every channel of a key.
+
+    Messages without a channel name form a channel of their own.
+    """
+    rows = messages.select(*keys, F.struct("channel_name").alias("channel"), utc_date("ts").alias("date"))
+    days = rows.groupBy(*keys, "channel", "date").agg(F.count("*").alias("messages"))
+    totals = days.groupBy(*keys, "channel").agg(
+        F.sum("messages").alias("messages"), F.count("*").alias("days_active"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return totals.join(streak_from(days, [*keys, "channel"]), [*keys, "channel"]).select(
+        *keys, F.coalesce("channel.channel_name", F.lit("Unknown Channel")).alias("channel_name"),
+        "messages", "days_active", "first_date", "last_date", "longest_streak")
+
+
 # Expected-result SQL (DuckDB) over the chat_messages table, all time.
 BURST_SEQUENCES_SQL = """
 WITH o AS (
@@ -100,3 +115,16 @@ g AS (SELECT account_id, day - CAST(row_number() OVER (PARTITION BY account_id O
 r AS (SELECT account_id, grp, count(*) AS len FROM g GROUP BY 1, 2)
 SELECT account_id, CAST(max(len) AS BIGINT) AS longest_streak FROM r GROUP BY 1
 """
+
+CHANNEL_RECAP_SQL = """
+WITH d AS (
+  SELECT account_id, channel_name AS name, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n
+  FROM chat_messages GROUP BY 1, 2, 3),
+g AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY account_id, name ORDER BY day) AS INTEGER) AS grp FROM d),
+r AS (SELECT account_id, name, grp, sum(n) AS n, count(*) AS days, min(day) AS first, max(day) AS last FROM g GROUP BY 1, 2, 3)
+SELECT account_id, coalesce(name, 'Unknown Channel') AS channel_name, CAST(sum(n) AS BIGINT) AS messages,
+       CAST(sum(days) AS BIGINT) AS days_active, min(first) AS first_date, max(last) AS last_date,
+       max(days) AS longest_streak
+FROM r GROUP BY account_id, name
+"""

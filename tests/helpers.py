@@ -47,7 +47,6 @@ def sql_rows(con, sql: str, columns) -> list[tuple]:
 
 
 def assert_same(got: list, expected: list):
-    assert len(got) == len(expected), (len(got), len(expected))
-    missing = [r for r in expected if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(expected)][:5]
-    assert not missing and not extra, {"missing": missing, "extra": extra}
+    """The same sorted rows, each as often."""
+    different = next(((g, e) for g, e in zip(got, expected) if g != e), None)
+    assert len(got) == len(expected) and different is None, (len(got), len(expected), different)

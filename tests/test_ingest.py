@@ -1,4 +1,4 @@
-"""Archive ingest against a plain-Python model of the rules, plus hand-made cases."""
+"""Archive ingest on small archives made up for the tests, with expected rows worked out by hand."""
 
 import json
 from datetime import datetime, timezone
@@ -10,21 +10,10 @@ from chatterlens.functions.expressions import clean_name
 from chatterlens.operators import dimensions as dim
 from chatterlens.operators import ingest as ing
 from chatterlens.sources import tables
-from helpers import assert_same, norm
-from ingest_model import ingest as model_ingest
 
 ENTRY_SCHEMA = "upload_id bigint, entry_no int, account_id string, path string, kind string, body string"
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_ingest_matches_model(spark, data_root, folder):
-    entries = tables.archive_entries(spark, f"{data_root}/{folder}")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    got = [tuple(norm(v) for v in r) for r in ing.ingest_archives(entries).collect()]
-    expected = [tuple(norm(v) for v in r) for r in model_ingest([r.asDict() for r in entries.collect()])]
-    assert_same(sorted(got, key=str), sorted(expected, key=str))
-
-
 def test_audit_statuses(spark, data_root):
     root = f"{data_root}/sf0.01"
     audit = ing.ingest_audit(tables.uploads(spark, root), tables.archive_entries(spark, root))
@@ -127,11 +116,59 @@ def test_clean_names(spark, raw, cleaned):
     assert df.select(clean_name(F.col("raw")).alias("c")).first().c == cleaned
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_clean_names_table_matches_model(spark, data_root, folder):
-    from chatterlens.operators.dimensions import clean_names
-    from ingest_model import clean
-    rows = clean_names(tables.chat_messages(spark, f"{data_root}/{folder}")).collect()
-    assert len({r.raw for r in rows}) == len(rows)
-    for r in rows:
-        assert r.cleaned == clean(r.raw), r.raw
+def test_whole_archive(spark):
+    files = [
+        ("package/messages/index.json", json.dumps({"7": "Direct Message with sam#0", "8": None})),
+        ("package/messages/c7/messages.json", json.dumps([
+            {"ID": 12, "Timestamp": "2025-03-01 10:00:00", "Contents": "hi", "Attachments": "u"},
+            None, {"id": "13", "date": 1735689600000, "contents": None}, {"ID": "14", "Timestamp": "now"}])),
+        ("package/messages/c9/channel.json", json.dumps({"id": "9", "name": " chess "})),
+        ("package/messages/c9/messages.json", json.dumps({"messages": [msg(), msg()]})),
+        ("package/messages/c9", None),
+        ("README.txt", "[1]"),
+    ]
+    rows = sorted(tuple(r)[2:] for r in ing.ingest_archives(entries_df(spark, files)).select(
+        "upload_id", "account_id", "message_id", F.date_format("ts", "yyyy-MM-dd HH:mm").alias("ts"), "contents",
+        "channel_name").collect())
+    assert rows == [("1", "2025-03-01 10:00", "hi", "chess"), ("1", "2025-03-01 10:00", "hi", "chess"),
+                    ("12", "2025-03-01 10:00", "hi", "sam"), ("13", "2025-01-01 00:00", "", "sam")]
+
+
+def test_a_repeated_path_doesnt_multiply_rows(spark):
+    files = [("messages/c1/channel.json", "{\"name\": \"a\"}")] * 2 + [("messages/c1/messages.json", json.dumps([msg()]))]
+    assert ing.ingest_archives(entries_df(spark, files)).count() == 1
+
+
+def test_files_larger_than_a_variant(spark):
+    body = F.concat(F.lit("["), F.array_join(F.array_repeat(F.to_json(F.struct(
+        F.lit("1").alias("ID"), F.lit("2025-01-01").alias("Timestamp"), F.repeat(F.lit("x"), 1 << 20).alias("Contents"))), 130),
+        ","), F.lit("]"))
+    entries = entries_df(spark, [("messages/c1/messages.json", "")]).withColumn("body", body)
+    uploads = spark.createDataFrame([(1, "acct")], "upload_id bigint, account_id string")
+    audit = ing.ingest_audit(uploads, entries).first()
+    assert (audit.files, audit.skipped_files, audit.messages) == (1, 0, 130)
+
+
+@pytest.mark.parametrize("channel,index,expected", [
+    (None, '{"it\'s": "from index"}', ["from index"]),
+    ('{"name": "own"}', '{"it\'s": "from index"}', ["own"]),
+    ('{"name": 3}', None, ["Unknown"]),
+    ('{"name": "own"', None, []),
+    ("[1]", None, []),
+    (None, '{"broken', []),
+])
+def test_export_folders(spark, channel, index, expected):
+    folder = "Messages/cit's/"
+    files = [(folder + "messages.json", json.dumps([msg()]))]
+    files += [(folder + "channel.json", channel)] if channel else []
+    files += [("Messages/index.json", index)] if index else []
+    uploads = spark.createDataFrame([(1, "folder")], "upload_id bigint, file_format string")
+    rows = ing.convert_export_folders(uploads, entries_df(spark, files)).collect()
+    assert [r.channel_name for r in rows] == expected
+
+
+def test_export_folders_keep_null_elements(spark):
+    uploads = spark.createDataFrame([(1, "folder")], "upload_id bigint, file_format string")
+    entries = entries_df(spark, [("Messages/c1/messages.json", json.dumps([None, msg()]))])
+    rows = ing.convert_export_folders(uploads, entries).collect()
+    assert sorted(r.message_id or "" for r in rows) == ["", "1"]

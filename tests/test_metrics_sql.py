@@ -37,6 +37,10 @@ CASES = {
     "default_year": scope.DEFAULT_YEAR_SQL,
     "scope_to_default_year": scope.SCOPE_TO_DEFAULT_YEAR_SQL,
     "read_messages_range": scope.READ_MESSAGES_RANGE_SQL,
+    "yearly_distribution": calendar.YEARLY_DISTRIBUTION_SQL,
+    "weekly_activity": calendar.WEEKLY_ACTIVITY_SQL,
+    "channel_recap": sequences.CHANNEL_RECAP_SQL,
+    "top_channels_by_year": rankings.TOP_CHANNELS_BY_YEAR_SQL,
     "fleet_year_totals": scope.FLEET_YEAR_TOTALS_SQL,
 }
 
