@@ -29,8 +29,9 @@ STATES, ROUNDS, OWN_CLASS, OTHERS = 6, 4, 2000, 1024
 HELD = 1 << 18
 #: The token that ends every text.  No word has this number but by chance.
 END = np.uint64(1)
-#: Texts whose states are followed side by side.
-SLICE = 1 << 20
+#: Bytes of texts whose states are followed side by side, and tokens of the stretches into which
+#: training cuts long texts, each beginning like a text.
+SLICE, STRETCH = 4 << 20, 256
 
 
 @dataclass(frozen=True)
@@ -169,7 +170,9 @@ def train_model(docs: DataFrame, held: WordCounts, rounds: int = ROUNDS) -> Mark
             total = np.zeros(STATES + STATES * STATES + STATES * n_classes)
             for batch in row_slices(batches, "text", SLICE):
                 borders, _, classes = tokens(batch["text"], shared.value)
-                total += expected_counts(current, borders, classes)
+                inside = np.arange(len(classes)) - np.repeat(borders[:-1], np.diff(borders))
+                stretches = np.append(np.flatnonzero(inside % STRETCH == 0), len(classes))
+                total += expected_counts(current, stretches, classes)
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 
