@@ -15,7 +15,7 @@ PAGES = (
     <figure><figcaption>The bridge in 1950.</figcaption></figure></article></main>
     <aside class="sidebar"><h2>Most read</h2><ol>{LINKS}</ol></aside><footer><p>All rights reserved.</p></footer></body>""",
     # A blog in plain divisions, with reader comments.
-    f"""<body><div id="header"><p>My garden blog</p></div><div class="menu nav"><ul>{LINKS}</ul></div>
+    f"""<body><div id="header"><h1>My garden blog</h1><p>Notes on roses</p></div><div class="menu nav"><ul>{LINKS}</ul></div>
     <div class="post content entry" data-main><h1>Roses</h1><p>{TEXT}</p><p>{TEXT * 2}</p><div>{TEXT}</div>
     <div data-rest class="share social"><a href="#">Share</a></div></div>
     <section id="comments" class="comments"><h3>3 comments</h3><div class="comment"><p>{TEXT}</p></div>
@@ -31,7 +31,9 @@ PAGES = (
     f"""<body><div role="navigation" class="breadcrumb"><a href="/">Home</a></div><div id="main" role="main" class="main article body text" data-main>
     <h1>Setting up</h1><p>{TEXT}</p><table><tr><td>{TEXT}</td><td>12</td></tr></table><dl><dt>Power</dt><dd>{TEXT}</dd></dl></div>
     <div id="sidebar" class="widget"><p>{TEXT}</p><ul>{LINKS}</ul></div><div class="copyright legal"><p>Terms apply.</p></div></body>""",
-    # Bare text between a menu and a footer.
-    f"""<body><nav>{LINKS}</nav><article data-main><h1>Notes</h1>{TEXT}<p>{TEXT}</p><p>No.</p></article>
+    # Bare text between a menu and a footer, with comments and links at its end.
+    f"""<body><header><h1>Gazette</h1><p>Since 1900</p></header><nav>{LINKS}</nav>
+    <article data-main><h1>Notes</h1>{TEXT}<p>{TEXT}</p><p>No.</p><ol><li>{TEXT}<li>Two</ol>
+    <div data-rest class="comments"><p>{TEXT}</p></div><div data-rest class="related posts"><ul>{LINKS}</ul></div></article>
     <div class="ad">{TEXT}</div><div class="ads promo">Sale</div><aside><p>{TEXT}</p></aside><footer>{TEXT}<p>{TEXT}</p></footer></body>""",
 )

@@ -106,9 +106,11 @@ class ContentModel:
             for node in range(1, len(tree.tags)):
                 label = tree.labels[node]
                 nodes[label] += 1
-                moves[tree.labels[tree.parents[node]], label] += 1
+                above = tree.labels[tree.parents[node]]
+                # These samples have fewer asides in their articles than real pages.
+                moves[above, label] += 2 if above and not label else 1
                 # An element that differs from its parent shows best what its looks mean.
-                weight = 3 if label != tree.labels[tree.parents[node]] else 1
+                weight = 6 if label != above else 1
                 for feature in tree.features[node]:
                     seen[label][feature] += weight
         #: By how much each feature favours main text.
