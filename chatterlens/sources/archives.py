@@ -12,13 +12,18 @@ folders are plain files and are read with ``binaryFile`` directly.
 from __future__ import annotations
 
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ENTRY_COLUMNS = "archive_path string, entry_no int, path string, kind string, body string"
-BATCH_ROWS = 256
+COLUMNS = ["archive_path", "entry_no", "path", "kind", "body"]
+#: Entries leave a task in batches of at most so many rows, and about so many characters.
+BATCH_ROWS, BATCH_CHARS = 256, 16 << 20
+#: What damaged, encrypted and unknown archives raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError, NotImplementedError)
 
 
 def _open(uri: str):
@@ -30,20 +35,28 @@ def _open(uri: str):
 def _unzip(batches):
     for pdf in batches:
         for uri in pdf["path"]:
-            rows = []
             try:
                 with _open(uri) as handle, zipfile.ZipFile(handle) as archive:
-                    for no, info in enumerate(archive.infolist()):
-                        is_dir = info.is_dir()
-                        body = None if is_dir else archive.read(info).decode("utf-8", "replace")
-                        rows.append((uri, no, info.filename, "dir" if is_dir else "file", body))
-                        if len(rows) >= BATCH_ROWS:
-                            yield pd.DataFrame(rows, columns=["archive_path", "entry_no", "path", "kind", "body"])
-                            rows = []
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=["archive_path", "entry_no", "path", "kind", "body"])
+                    # Decompress everything once, in small pieces, so that a damaged archive gives no entries at all.
+                    damaged = archive.testzip()
+                    if damaged is None:
+                        yield from _entries(uri, archive)
+            except UNREADABLE:
+                continue
+
+
+def _entries(uri: str, archive: zipfile.ZipFile):
+    rows, size = [], 0
+    for no, info in enumerate(archive.infolist()):
+        is_dir = info.is_dir()
+        body = None if is_dir else archive.read(info).decode("utf-8", "replace")
+        rows.append((uri, no, info.filename, "dir" if is_dir else "file", body))
+        size += len(body or "")
+        if len(rows) >= BATCH_ROWS or size >= BATCH_CHARS:
+            yield pd.DataFrame(rows, columns=COLUMNS)
+            rows, size = [], 0
+    if rows:
+        yield pd.DataFrame(rows, columns=COLUMNS)
 
 
 def scan_archives(spark: SparkSession, root: str, pattern: str = "*.[zZ][iI][pP]") -> DataFrame:

@@ -42,6 +42,21 @@ def test_zip_round_trip(spark, sf0001, scratch_dir):
     assert ing.ingest_archives(got).count() == ing.ingest_archives(expected).count()
 
 
+def test_damaged_archives_give_nothing_and_others_all(spark, scratch_dir):
+    for name in ("good", "damaged"):
+        with zipfile.ZipFile(os.path.join(scratch_dir, f"{name}.zip"), "w", zipfile.ZIP_DEFLATED) as z:
+            for n in range(300):
+                z.writestr(f"messages/c{n}/messages.json", "[]" * 50)
+    path = os.path.join(scratch_dir, "damaged.zip")
+    with zipfile.ZipFile(path) as z:
+        info = z.infolist()[290]
+    with open(path, "r+b") as f:  # made up for the test: one member's data is overwritten
+        f.seek(info.header_offset + 30 + len(info.filename))
+        f.write(b"\xff" * 4)
+    got = archives.scan_archives(spark, scratch_dir).groupBy(F.regexp_extract("archive_path", r"(\w+)\.zip", 1)).count()
+    assert [tuple(r) for r in got.collect()] == [("good", 300)]
+
+
 def test_export_folders(spark, scratch_dir):
     root = os.path.join(scratch_dir, "landing")
     base = os.path.join(root, "batch01", "package-x", "Messages", "c5")
