@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -186,7 +185,7 @@ def train_model(docs: DataFrame, held: WordCounts, rounds: int = ROUNDS) -> Mark
     return model
 
 
-def _class_sizes(docs: DataFrame, held: WordCounts, counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _class_sizes(docs: DataFrame, held: WordCounts) -> tuple[np.ndarray, np.ndarray]:
     """Tokens and distinct words of every class in the training texts."""
     shared = docs.sparkSession.sparkContext.broadcast(held)
 
@@ -218,7 +217,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     n = n or 0
     held = frequent_words(counts)
     model = train_model(training, held)
-    class_tokens, class_words = _class_sizes(training, held, counts)
+    class_tokens, class_words = _class_sizes(training, held)
     # Within a class, add-one smoothing as in the base score, with one place for all unknown words.
     class_total = np.log10(class_tokens + class_words + 1)
     class_total[0] = np.log10(class_tokens[0] + 1)  # the end is its class's only token

@@ -47,11 +47,3 @@ def compare_blocks(queries: DataFrame, vectors: DataFrame, n_queries: int, n_vec
 
 def stacked(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
-
-
-def highest(scores: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Marks each row's ``room`` highest scores, ties to earlier columns; -inf never counts."""
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :max(room.max(initial=0), 0)]
-    marks = np.zeros(scores.shape, bool)
-    np.put_along_axis(marks, order, np.arange(order.shape[1]) < room[:, None], axis=1)
-    return marks & (scores > -np.inf)
