@@ -45,13 +45,13 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.features, self.labels = [-1], [""], [[]], [False]
         self.texts: list[tuple[int, list[str]]] = []
-        self.open, self.unshown, self.broken = [0], [], True
+        #: For each element, whether it lies in one that isn't shown or is one.
+        self.unshown = [False]
+        self.open, self.broken = [0], True
         self.feed(page)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNSHOWN and tag not in EMPTY:
-            self.unshown.append(tag)
         if tag in INLINE:
             if tag == "br":
                 self.handle_data(" ")
@@ -61,8 +61,6 @@ class PageTree(HTMLParser):
             ended = self.tags[self.open[at]]
             if tag in ENDED_BY.get(ended, ()):
                 del self.open[at:]
-                if ended == "head":
-                    self.unshown.clear()
                 break
             if ended in WALLS:
                 break
@@ -74,12 +72,11 @@ class PageTree(HTMLParser):
         self.open.append(len(self.tags))
         self.parents.append(parent)
         self.tags.append(tag)
+        self.unshown.append(tag in UNSHOWN or self.unshown[parent])
         self.features.append([f"<{tag}>", *set(re.findall("[a-z]+", named))])
         self.labels.append("data-main" in attrs or self.labels[parent] and "data-rest" not in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.unshown:
-            del self.unshown[self.unshown.index(tag):]
         if tag in INLINE:
             return
         self.broken = True
@@ -89,7 +86,7 @@ class PageTree(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.unshown:
+        if self.unshown[self.open[-1]]:
             return
         if self.broken:
             self.texts.append((self.open[-1], []))

@@ -59,6 +59,8 @@ def test_pieces_nearly_fill_their_sequences():
      "A & B\n\nOne two three\n\nFour"),
     ("<article><p>Text<script>var a='<p>no</p>'</script></p><aside><p>Side</p></aside><form>Name</form></article>", "Text"),
     ("<div class='comments'><p>Nice!</p></div><article>Bare text<p>More", "Bare text\n\nMore"),
+    ("<form><input list=a><datalist id=a><option value=b><option value=c></datalist></form><article><h1>A</h1><p>Text</article>",
+     "A\n\nText"),
 ])
 def test_main_text(spark, page, text):
     rows = pagetext.extract_pages(spark.createDataFrame([(1, "u", page)] * 2, "page_id long, url string, html string"))
