@@ -36,4 +36,8 @@ PAGES = (
     <article data-main><h1>Notes</h1>{TEXT}<p>{TEXT}</p><p>No.</p><ol><li>{TEXT}<li>Two</ol>
     <div data-rest class="comments"><p>{TEXT}</p></div><div data-rest class="related posts"><ul>{LINKS}</ul></div></article>
     <div class="ad">{TEXT}</div><div class="ads promo">Sale</div><aside><p>{TEXT}</p></aside><footer>{TEXT}<p>{TEXT}</p></footer></body>""",
+    # Lists of several lengths in an article, and lists in what lies in it but isn't part of it.
+    f"""<body><nav><ul>{LINKS}</ul></nav><article data-main><h1>Soup</h1><p>{TEXT}</p><ul><li>Onions<li>Salt<li>Water<li>Oil</ul>
+    <ol><li>{TEXT}<li>{TEXT * 2}</ol><ul><li>One remark</ul><div data-rest class="sidebar"><ul><li>Open from nine to five</ul></div>
+    <div data-rest class="comments"><ol><li>{TEXT}<li>Thank you!</ol></div></article><footer><ul><li>Mill Lane 12</ul></footer></body>""",
 )

@@ -34,6 +34,8 @@ BLOCKS_IN_TEXT = frozenset("address article aside blockquote details div dl fiel
                            "h5 h6 header hr main menu nav ol p pre section table ul".split())
 ENDED_BY = {"p": BLOCKS_IN_TEXT, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body", *BLOCKS_IN_TEXT}}
+#: Elements that look the same in a menu and in an article; only lists of links speak for a menu.
+LISTS = frozenset("ul ol li".split())
 #: An open element of this kind keeps the elements around it from being ended.
 WALLS = frozenset("ul ol dl table select".split())
 
@@ -47,12 +49,24 @@ class PageTree(HTMLParser):
         self.texts: list[tuple[int, list[str]]] = []
         #: For each element, whether it lies in one that isn't shown or is one.
         self.unshown = [False]
+        #: For each element, the length of its text and of what links hold of it.
+        self.lengths, self.linked = [0], [0]
+        #: The element in which a link began that is still open.
+        self.link: int | None = None
         self.open, self.broken = [0], True
         self.feed(page)
         self.close()
+        for node in range(len(self.tags) - 1, 0, -1):
+            length, linked = self.lengths[node], self.linked[node]
+            self.lengths[self.parents[node]] += length
+            self.linked[self.parents[node]] += linked
+            if self.tags[node] in LISTS and 2 * linked < length:
+                del self.features[node][0]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
+            if tag == "a":
+                self.link = self.open[-1] if any(name == "href" for name, _ in attrs) else None
             if tag == "br":
                 self.handle_data(" ")
             return
@@ -72,11 +86,15 @@ class PageTree(HTMLParser):
         self.open.append(len(self.tags))
         self.parents.append(parent)
         self.tags.append(tag)
+        self.lengths.append(0)
+        self.linked.append(0)
         self.unshown.append(tag in UNSHOWN or self.unshown[parent])
         self.features.append([f"<{tag}>", *set(re.findall("[a-z]+", named))])
         self.labels.append("data-main" in attrs or self.labels[parent] and "data-rest" not in attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.link = None
         if tag in INLINE:
             return
         self.broken = True
@@ -92,6 +110,10 @@ class PageTree(HTMLParser):
             self.texts.append((self.open[-1], []))
             self.broken = False
         self.texts[-1][1].append(data)
+        length = len(data.strip())
+        self.lengths[self.open[-1]] += length
+        if self.link is not None and self.link in self.open:
+            self.linked[self.open[-1]] += length
 
 
 class ContentModel:
@@ -101,6 +123,8 @@ class ContentModel:
         nodes, seen, moves = Counter(), (Counter(), Counter()), Counter()
         for tree in map(PageTree, pages):
             for node in range(1, len(tree.tags)):
+                if not tree.features[node]:
+                    continue
                 label = tree.labels[node]
                 nodes[label] += 1
                 above = tree.labels[tree.parents[node]]
@@ -118,20 +142,23 @@ class ContentModel:
 
     def marginals(self, tree: PageTree) -> list[float]:
         """Each element's probability of being main text."""
-        n, (enter, stay) = len(tree.tags), self.below
-        own = [math.prod(self.looks.get(f, 1.0) for f in features) for features in tree.features]
+        n = len(tree.tags)
+        looks = [[self.looks[f] for f in features if f in self.looks] for features in tree.features]
+        own = [math.prod(found) for found in looks]
+        # A list that looks like nothing of its own is what its parent is.
+        below = [self.below if found or tag not in LISTS else (0.0, 1.0) for found, tag in zip(looks, tree.tags)]
         own[0] = 0.0  # the page around all elements is no main text
         # Upwards: odds of all that lies in an element, and its message to its parent.
         inside, message = own[:], [1.0] * n
         for node in range(n - 1, 0, -1):
-            odds = inside[node]
+            odds, (enter, stay) = inside[node], below[node]
             message[node] = (1 - stay + stay * odds) / (1 - enter + enter * odds)
             inside[tree.parents[node]] = min(max(inside[tree.parents[node]] * message[node], 1e-200), 1e200)
         inside[0] = 0.0
         # Downwards: odds of the rest of the page as seen from each element.
         odds = [0.0] * n
         for node in range(1, n):
-            parent = odds[tree.parents[node]] / message[node]
+            parent, (enter, stay) = odds[tree.parents[node]] / message[node], below[node]
             odds[node] = min(max(inside[node] * (enter + stay * parent) / (1 - enter + (1 - stay) * parent), 1e-200), 1e200)
         return [x / (1 + x) for x in odds]
 

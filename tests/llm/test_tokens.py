@@ -65,3 +65,14 @@ def test_pieces_nearly_fill_their_sequences():
 def test_main_text(spark, page, text):
     rows = pagetext.extract_pages(spark.createDataFrame([(1, "u", page)] * 2, "page_id long, url string, html string"))
     assert [r.text for r in rows.collect()] == [text] * 2
+
+
+@pytest.mark.parametrize("tag", ["ul", "ol"])
+@pytest.mark.parametrize("n", [1, 2, 5, 30])
+def test_lists_belong_to_what_they_stand_in(tag, n):
+    menu = "<ul>" + "<li><a href='/'>Menu</a>" * 6 + "</ul>"
+    items = [f"Step {i}" if i % 2 else f"Step {i} takes longer, as <a href='/'>a guide</a> explains." for i in range(n)]
+    plain = f"<{tag}><li>" + "<li>".join(items) + f"</{tag}>"
+    page = f"<nav>{menu}</nav><article><h1>Soup</h1><p>So it goes.</p>{plain}{menu}</article><footer>{plain}</footer>"
+    shown = [item.replace("<a href='/'>", "").replace("</a>", "") for item in items]
+    assert pagetext.main_text(page) == "\n\n".join(["Soup", "So it goes.", *shown])
