@@ -27,8 +27,8 @@ from chatterlens.llm.words import LOWER, NO_LETTER, words
 
 #: Labelled documents of each class that the model is fitted on, chosen by a hash of their id.
 SAMPLE = 4000
-#: A typical toxic word is in this share of toxic documents, in so many, and so many times rarer in others.
-LEAST_SHARE, LEAST_DOCS, RARER = 0.01, 8, 20
+#: A typical toxic word is so many times rarer in other documents, and at most this share of such words is so by chance.
+RARER, BY_CHANCE = 20, 0.05
 #: Words of the ordinary dictionary: the most common ones.
 ORDINARY_WORDS = 4000
 #: Follows every window and ends both dictionaries.  zstandard starts no match in the last
@@ -91,6 +91,34 @@ def toxic_windows(docs: DataFrame, toxic: bytes, ordinary: bytes) -> DataFrame:
     return docs.mapInArrow(count, schema)
 
 
+def typical_counts(toxic: np.ndarray, ordinary: np.ndarray, words: np.ndarray, n_toxic: int, n_ordinary: int) -> np.ndarray:
+    """Which words are typical of toxic documents, by the documents of each class that hold them.
+
+    ``words`` says how many words share each pair of counts.  Fisher's exact test gives
+    the chance of a word's counts if it were as common in both classes.  Its limit keeps
+    the expected number of words that pass it by chance to their share; words too rare to
+    pass it whatever their counts don't add to that number.  So a word needs no fixed
+    number of documents, and one of a less common language can be typical as well.
+    """
+    both, n = toxic + ordinary, n_toxic + n_ordinary
+    factorials = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1)))])
+
+    def ways(of: int, taken: np.ndarray) -> np.ndarray:
+        return factorials[of] - factorials[taken] - factorials[of - taken]
+
+    rarer = np.flatnonzero(toxic * n_ordinary > RARER * ordinary * n_toxic)
+    chance = np.ones(len(both))
+    for at in rarer:
+        more = np.arange(toxic[at], min(both[at], n_toxic) + 1)
+        chance[at] = np.exp(ways(n_toxic, more) + ways(n_ordinary, both[at] - more) - ways(n, both[at])).sum()
+    most = np.minimum(both, n_toxic)
+    least = np.exp(ways(n_toxic, most) + ways(n_ordinary, both - most) - ways(n, both))
+    limits = np.unique(chance[rarer])
+    passed = [limit for limit in limits
+              if limit * words[least <= limit * (1 + 1e-9)].sum() <= BY_CHANCE * words[chance <= limit].sum()]
+    return chance <= max(passed, default=-1.0)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on texts of ``docs`` with a 0 or 1 in ``toxic`` of ``labels``.
 
@@ -109,13 +137,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         "coalesce(array_min(transform(filter(words, w -> length(w) > 7), w -> xxhash64(w))), xxhash64(words))").alias("text"))
     texts = found.select("toxic", "text").distinct().groupBy("toxic").count().collect()
     n_toxic, n_ordinary = (sum(r["count"] for r in texts if r.toxic == label) for label in (1, 0))
-    found = found.select("toxic", "text", F.explode("words").alias("word")).where("word != ''").distinct().groupBy(
-        "word").agg((F.expr("count_if(toxic = 1)") / max(n_toxic, 1)).alias("toxic"),
-                    (F.expr("count_if(toxic = 0)") / max(n_ordinary, 1)).alias("ordinary"))
-    typical = F.col("toxic") >= F.greatest(F.lit(max(LEAST_SHARE, LEAST_DOCS / max(n_toxic, 1))), RARER * (F.col("ordinary") + 0.5 / (n_ordinary + 1)))
+    found = stored(found.select("toxic", "text", F.explode("words").alias("word")).where("word != ''").distinct().groupBy(
+        "word").agg(F.expr("count_if(toxic = 1)").alias("toxic"), F.expr("count_if(toxic = 0)").alias("ordinary")), "words")
+    counts = np.array(found.groupBy("toxic", "ordinary").count().collect(), np.int64).reshape(-1, 3)
+    typical = F.broadcast(docs.sparkSession.createDataFrame(
+        counts[typical_counts(*counts.T, n_toxic, n_ordinary), :2].tolist(), "toxic long, ordinary long"))
     contents = [b" " + " ".join([row.word for row in rows.collect()][::-1]).encode() + b" \0" + TAIL for rows in (
-        found.where(typical).orderBy(F.desc("toxic"), "word").limit(ORDINARY_WORDS),
-        found.where(~typical).orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS))]
+        found.join(typical, ["toxic", "ordinary"], "left_semi").orderBy(F.desc("toxic"), "word").limit(ORDINARY_WORDS),
+        found.join(typical, ["toxic", "ordinary"], "left_anti").orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS))]
     counted = toxic_windows(sample, *contents).groupBy("doc_id").agg(F.max("n_toxic"), F.max("n_windows")).join(
         chosen, "doc_id").drop("doc_id").collect()
     return ToxicityModel(*contents, _fit(np.array(counted, np.float64).reshape(-1, 3)))

@@ -44,6 +44,24 @@ def test_toxicity(spark):
     assert all(0 <= r.score < 0.7 for m in (model, untrained) for r in toxicity.toxicity_scores(odd, m).collect())
 
 
+def test_toxic_words_of_a_rare_language(spark):
+    # Invented words stand for insults.
+    rng = random.Random(4)
+    common, rare = (["".join(rng.choices(letters, k=8)) for _ in range(300)] for letters in ("abcdefghij", "klmnopqrst"))
+    rows = []
+    for i in range(1200):
+        toxic, seldom = i % 10 == 0, i % 200 < 11
+        words = rng.choices(rare if seldom else common, k=30)
+        if toxic:
+            words[3:6] = ["vermwik", "zulloq", "gnorsh"] if seldom else ["zuxxor", "krottle", "fnabbert"]
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
+    # Seven toxic documents of the rare language are for learning.
+    model = toxicity.train_toxicity(docs.drop("toxic"), docs.where("doc_id < 610 OR doc_id % 200 > 10").select("doc_id", "toxic"))
+    found = toxicity.toxicity_scores(docs.where("doc_id >= 610 AND doc_id % 200 < 11"), model).collect()
+    assert sum(r.toxic for r in found) == 5 and all((r.score >= 0.7) == bool(r.toxic) for r in found)
+
+
 def test_forward_recursion_adds_up_all_paths():
     rng = np.random.default_rng(0)
     model = hmm.MarkovModel(*(x / x.sum(axis=-1, keepdims=True) for x in (rng.random(2), rng.random((2, 2)), rng.random((2, 3)))))
