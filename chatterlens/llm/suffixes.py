@@ -28,6 +28,8 @@ from chatterlens.llm.words import text_bytes, word_numbers
 #: Bytes of an anchor.
 GRAM = 64
 _AS_IS = np.arange(256, dtype=np.uint8)
+#: Fills up columns; no UTF-8 text holds this byte.
+_PADDING = 0xFF
 #: Low bits of a gram's number that give way to its position, so that the leftmost of equal grams counts.
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -92,7 +94,7 @@ def repeated_columns(texts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]],
         sizes = []
         for data, offsets, lead in texts:
             # One batch is one run on disk, with the column as its first order.
-            block = np.zeros((reach + length, len(lead)), np.uint8)
+            block = np.full((reach + length, len(lead)), _PADDING, np.uint8)
             piece = np.repeat(np.arange(len(lead)), np.diff(offsets))
             block[np.arange(len(data)) - (offsets[:-1] + lead)[piece] + reach, piece] = data
             runs.write(block.tobytes())
@@ -112,7 +114,7 @@ def repeated_columns(texts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]],
             byte = np.concatenate([block[column] for block in blocks])[order]
             by_byte = np.argsort(byte, kind="stable")
             same = byte[by_byte[1:]] == byte[by_byte[:-1]]
-            same &= byte[by_byte[1:]] > 0
+            same &= byte[by_byte[1:]] != _PADDING
             # Two suffixes with the same first byte share one more than the least that lay between them.
             between = np.column_stack([by_byte[:-1] + 1, by_byte[1:] + 1]).ravel()
             least = np.minimum.reduceat(common, between)[::2] if len(between) else common[:0]
