@@ -8,6 +8,8 @@ pieces of an anchor are laid over each other at it, and the suffixes that begin
 one column are ordered by their first byte and the order of the next column's
 suffixes.  The lengths of common prefixes follow in the same way, from column to
 column.  Columns are kept on disk, so memory holds one number per piece, not texts.
+An anchor with too many different pieces for one task has its strings counted by
+their numbers instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlens.llm.arrow import row_slices, with_fields
@@ -28,6 +30,8 @@ from chatterlens.llm.words import text_bytes, word_numbers
 #: Bytes of an anchor.
 GRAM = 64
 _AS_IS = np.arange(256, dtype=np.uint8)
+#: Different pieces of an anchor that one task orders; each can take some 20 KB of memory.
+MANY = 8192
 #: Fills up columns; no UTF-8 text holds this byte.
 _PADDING = 0xFF
 #: Low bits of a gram's number that give way to its position, so that the leftmost of equal grams counts.
@@ -131,6 +135,31 @@ def repeated_columns(texts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]],
     return piece[new], string[new], string[ends]
 
 
+def _counted_strings(texts: DataFrame, length: int) -> DataFrame:
+    """``anchor, piece, first, last``: runs of strings that other pieces of the anchor hold too, found by counting."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, "text", 1 << 20):
+            data, offsets = text_bytes(batch["text"])
+            count = np.diff(offsets) - length + 1
+            rows = np.repeat(np.arange(len(count)), count)
+            starts = spread(offsets[:-1], count, np.arange(len(data)))
+            string, taken = starts - offsets[rows], pa.array(rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch["anchor"].take(taken), batch["piece"].take(taken), pa.array(string),
+                 pa.array(batch["lead"].to_numpy()[rows] - string),
+                 pa.array(word_numbers(data, starts, starts + length, _AS_IS).view(np.int64))],
+                ["anchor", "piece", "string", "place", "number"])
+
+    strings = stored(texts.select("anchor", "piece", F.col("lead").cast("long").alias("lead"), "text").mapInArrow(
+        number, "anchor long, piece long, string long, place long, number long"), "strings")
+    same = ["anchor", "place", "number"]
+    again = strings.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    in_piece = Window.partitionBy("anchor", "piece").orderBy("string")
+    return strings.join(again.hint("merge"), same, "left_semi").withColumn(
+        "run", F.col("string") - F.row_number().over(in_piece)).groupBy("anchor", "piece", "run").agg(
+        F.min("string").alias("first"), F.max("string").alias("last")).drop("run")
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``_id, _digest, spans``: the bytes of a row that repeated strings cover, as (start, end), in any order."""
     pieces = stored(_pieces(docs, length), "pieces")
@@ -138,11 +167,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.struct("_id", "_digest", "start", "lead", "strings")).alias("at"))
     varied = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("copies").alias("all")).where("all > 1")
     contents = stored(contents.join(varied.drop("all"), "anchor"), "contents")
-    wanted = contents.where("contents > 1").select("at.*", "anchor", "piece").groupBy("_id", "_digest").agg(
-        F.collect_list(F.struct("anchor", "piece", "start", "lead", "strings")).alias("wanted"))
-    texts = docs.select("_id", "_digest", F.encode("text", "UTF-8").alias("text")).join(
-        wanted.hint("merge"), ["_id", "_digest"]).select("_id", "_digest", "text", F.explode("wanted").alias("p")).select(
-        "p.anchor", "p.piece", "p.lead", F.expr(f"substring(text, int(p.start) + 1, p.strings + {length - 1})").alias("text"))
+
+    def texts(some: DataFrame) -> DataFrame:
+        wanted = some.select("at.*", "anchor", "piece").groupBy("_id", "_digest").agg(
+            F.collect_list(F.struct("anchor", "piece", "start", "lead", "strings")).alias("wanted"))
+        return docs.select("_id", "_digest", F.encode("text", "UTF-8").alias("text")).join(
+            wanted.hint("merge"), ["_id", "_digest"]).select("_id", "_digest", "text", F.explode("wanted").alias("p")).select(
+            "p.anchor", "p.piece", "p.lead", F.expr(f"substring(text, int(p.start) + 1, p.strings + {length - 1})").alias("text"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = []
@@ -157,7 +188,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             named = pa.Table.from_batches(names).take(pa.array(piece)).combine_chunks()
             yield from named.append_column("first", pa.array(first)).append_column("last", pa.array(last)).to_batches()
 
-    found = texts.repartition("anchor").mapInArrow(sort, "anchor long, piece long, first long, last long")
+    found = texts(contents.where(F.col("contents").between(2, MANY))).repartition("anchor").mapInArrow(
+        sort, "anchor long, piece long, first long, last long")
+    crowded = contents.where(F.col("contents") > MANY)
+    if not crowded.isEmpty():
+        found = found.unionAll(_counted_strings(texts(crowded), length))
     whole = contents.where("copies > 1").select("anchor", "piece", F.lit(0).cast("long").alias("first"),
                                                 (F.col("at.strings") - 1).cast("long").alias("last"))
     return pieces.join(stored(found.unionAll(whole), "repeats"), ["anchor", "piece"]).groupBy("_id", "_digest").agg(
