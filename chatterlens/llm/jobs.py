@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm import bpe, hmm, langid, multiindex, neardup, packing, pagetext, suffixes, topk, toxicity
+from chatterlens.llm import (bpe, collocations, hmm, langid, multiindex, neardup, packing, pagetext, suffixes, tokencount, topk,
+                             toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +90,14 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page's main text and its length in characters."""
     return pagetext.extract_pages(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more than 1024 tokens."""
+    return tokencount.token_counts(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json")).withColumn(
+        "over_limit", F.col("n_tokens") > 1024)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in every language."""
+    return collocations.collocations(_table(spark, folder, "documents"))

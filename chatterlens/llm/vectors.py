@@ -15,17 +15,18 @@ QUERY_BLOCK, ROW_BLOCK = 4096, 8192
 SCORED_AT_ONCE = 256
 
 
-def usable_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
-    """``vec_id, vector`` (array of double), one row per id.
+def usable_vectors(table: DataFrame, vector: str = "embedding", *others: str) -> DataFrame:
+    """``vec_id, vector`` (array of double) and the columns ``others``, one row per id.
 
     Left out: null ids; null and empty vectors; those with a null or non-finite
     component; those of another length than most.  If rows share an id, the
-    smallest vector stands for them.
+    smallest vector stands for them, with the smallest of its other values.
     """
-    table = table.select(F.col("vec_id").cast("long"), F.col(vector).cast("array<double>").alias("vector")).where(
+    table = table.select(F.col("vec_id").cast("long"), F.col(vector).cast("array<double>").alias("vector"), *others).where(
         "vec_id IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
     usual = table.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return table.where(F.size("vector") == (usual.n if usual else 0)).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return table.where(F.size("vector") == (usual.n if usual else 0)).groupBy("vec_id").agg(
+        F.min("vector").alias("vector"), *(F.min_by(name, F.struct("vector", name)).alias(name) for name in others))
 
 
 def compare_blocks(queries: DataFrame, vectors: DataFrame, n_queries: int, n_vectors: int,

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from chatterlens.llm import bpe, packing, pagetext
+from chatterlens.llm import bpe, packing, pagetext, tokencount
 
 # Made-up texts with white space, special tokens and scripts that are easily mistaken.
 TEXTS = ["", None, "a  b\n\n c \t", "x<|endoftext|>y <|endo", "don't WE'll 've  12 3½ ß İ Σς 漢字 \U0001f600!!", " ", "a　b  c",
@@ -33,6 +33,22 @@ def test_byte_pairs_round_trip(spark):
     assert {r.doc_id: r.text for r in decoded} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
+def test_token_counts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [*TEXTS, " unbelievableness  Zürich\xa0x\r\n\r\n  ", "<|endoftext|>" * 3]
+    rows = tokencount.token_counts(documents(spark, texts), path).collect()
+    assert [(r.doc_id, r.n_bytes, r.n_tokens) for r in sorted(rows)] == [
+        (i, len((t or "").encode()), len(library_ids("byte_bpe_50k.json", t))) for i, t in enumerate(texts)]
+    assert tokencount.token_counts(documents(spark, []), path).count() == 0
+
+
+def test_most_of_a_vocabulary_encodes_as_itself():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole = tokencount.whole_tokens(tokenizer)
+    assert " the" in whole and "  the" not in whole and len(whole) > 0.9 * tokenizer.get_vocab_size()
+    assert all(len(tokenizer.encode(text).ids) == 1 for text in whole)
+
+
 def test_pieces_hold_every_id_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(documents(spark), path).toPandas()
