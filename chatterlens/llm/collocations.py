@@ -39,17 +39,26 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     shifted = [F.expr(f"slice(words, {i}, size(words))").alias(name) for i, name in enumerate(columns, 1)]
     windows = words.select("lang", F.explode(F.arrays_zip(*shifted)).alias("w")).select("lang", "w.*").where(
         ~F.col("w1").isin(END, ""))
-    open_so_far = F.lit(True)
+    open_so_far, padded = F.lit(True), [F.col("w1")]
     for name in columns[1:]:
         open_so_far = open_so_far & ~F.col(name).isin(END, "")
-        windows = windows.withColumn(name, F.when(open_so_far, F.col(name)))
-    counted = windows.groupBy("lang", *columns).agg(F.count("*").alias("n"))
-    shorter = counted.rollup("lang", *columns[:-1]).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+        padded.append(F.when(open_so_far, F.col(name)))
+    # A window travels as one text, language first: that takes a third less room than columns.
+    window = F.concat(F.col("lang"), F.lit("\n"), F.concat_ws(" ", *padded))
+    counted = windows.groupBy(window.alias("window")).agg(F.count("*").alias("n"))
+    phrase = F.substring_index("window", "\n", -1)
+    counted = counted.select(F.expr("left(window, length(window) - length(substring_index(window, '\\n', -1)) - 1)").alias("lang"),
+                             F.split(phrase, " ").alias("words"), "n")
+    shorter = counted.select("lang", *(F.get("words", F.lit(i)).alias(name) for i, name in enumerate(columns[:-1])), "n").rollup(
+        "lang", *columns[:-1]).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+    # The level has a bit for each column that is summed over, the last one's being the lowest.
     n_words = sum(((F.col("level") < 2 ** (longest - 1 - i)).cast("int") for i in range(1, longest)), F.lit(0))
-    shorter = shorter.select("lang", F.array_compact(F.array(*columns[:-1])).alias("words"), "f", n_words.alias("n_words")).where(
-        (F.size("words") == F.col("n_words")) & F.col("lang").isNotNull() & ((F.col("f") >= least) | (F.col("n_words") == 0)))
-    whole = counted.where((F.col("n") >= least) & F.col(columns[-1]).isNotNull())
-    return shorter.select("lang", "words", "f").unionAll(whole.select("lang", F.array(*columns), "n"))
+    shorter = shorter.where((F.col("f") >= least) | (F.col("level") == 2 ** (longest - 1) - 1)).select(
+        "lang", F.array_compact(F.array(*columns[:-1])).alias("words"), "f", n_words.alias("n_words"))
+    counts = stored(counted.where(F.col("n") >= least).select("lang", "words", "n", F.lit(longest).alias("n_words")).unionAll(shorter),
+                    "phrases").toDF("lang", "words", "f", "n_words")
+    # Padded windows are no phrases of their own; their words have been summed.
+    return counts.where((F.size("words") == F.col("n_words")) & F.col("lang").isNotNull()).drop("n_words")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, keep: int = 2000, absorbed: int = 50) -> DataFrame:
@@ -66,7 +75,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, keep: int =
     Ties go to the more frequent phrase, then by the phrase's bytes.  Documents without a
     language count as ``und``; null and empty texts have no words.  Repeated rows count repeatedly.
     """
-    counts = stored(phrase_counts(docs, longest, least), "phrases").withColumn("phrase", F.array_join("words", " "))
+    counts = phrase_counts(docs, longest, least).withColumn("phrase", F.array_join("words", " "))
     phrases = counts.where(F.size("words") > 1).withColumnRenamed("f", "a")
     parts = counts.select("lang", "phrase", "f")
     cuts = phrases.select("lang", "words", "phrase", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
