@@ -13,7 +13,9 @@ import hashlib
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chatterlens.functions.expressions import utc_date
 from chatterlens.operators import approx
 from chatterlens.operators import calendar as cal
 from chatterlens.operators import dimensions as dim
@@ -23,10 +25,11 @@ from chatterlens.operators import scope as sc
 from chatterlens.operators import sequences as seq
 from chatterlens.operators import signals as sig
 from chatterlens.operators import volume as vol
-from chatterlens.plans import deck, recap
+from chatterlens.plans import deck, recap, uploads
 from chatterlens.plans.requests import recap_by_request as _recap_by_request
 from chatterlens.session import checkpoint_root
-from chatterlens.sources import sinks, tables
+from chatterlens.sources import archives, sinks, tables
+from chatterlens.sources.store import KeyedStore
 from chatterlens.streaming import jobs as streams
 
 FLAGSHIP_YEAR = 2024
@@ -124,7 +127,8 @@ def recap_legacy_2025(spark, root): return recap.recap_legacy_year(_messages(spa
 
 
 def recap_by_request(spark, root):
-    return _recap_by_request(tables.recap_requests(spark, root), _messages(spark, root))
+    return sinks.stored_dataset(_recap_by_request(tables.recap_requests(spark, root), _messages(spark, root)),
+                                _run_folder(spark, "recap_by_request", root))
 
 
 def engagement_rates(spark, root): return deck.engagement_rates(recap_all_time(spark, root))
@@ -166,7 +170,52 @@ def label_channels(spark, root): return dim.file_labels(_entries(spark, root))
 def explode_message_files(spark, root): return ing.explode_message_files(_entries(spark, root))
 def conform_fields(spark, root): return ing.conform_fields(_entries(spark, root))
 def normalize_timestamps(spark, root): return ing.normalize_timestamps(_entries(spark, root))
-def ingest_archives(spark, root): return ing.ingest_archives(_entries(spark, root))
+
+
+class _Ingested:
+    """Archive entries ingested once: elements and audit, both stored below ``folder``.
+
+    The entries are read twice: for the files that names come from, and for the messages.
+    """
+
+    def __init__(self, uploads: DataFrame, entries: DataFrame, folder: str):
+        names = sinks.stored_dataset(dim.without_message_bodies(entries), f"{folder}/names")
+        elements = ing.labelled(ing.staged_elements(entries), names).withColumn("year", F.year(utc_date("ts")))
+        #: Messages by UTC year; what was left out has no year.
+        self.elements = sinks.stored_dataset(elements, f"{folder}/elements", "year")
+        self.messages, self.uploads = ing.loaded_messages(self.elements), uploads
+        self.audit = sinks.stored_dataset(ing.ingest_audit(uploads, names, self.elements), f"{folder}/audit")
+
+
+def _ingested(spark: SparkSession, root: str, folder: str) -> _Ingested:
+    return _Ingested(tables.uploads(spark, root), _entries(spark, root), folder)
+
+
+def ingest_archives(spark, root):
+    """Labelled messages of all archives; stored by year, with an audit of every upload beside them."""
+    return _ingested(spark, root, _run_folder(spark, "ingest_archives", root)).messages
+
+
+def ingest_landed_archives(landed: DataFrame, root: str, folder: str) -> DataFrame:
+    """The same from the archives themselves, which lie below ``root``.
+
+    ``landed`` has a row per upload: ``upload_id``, ``account_id``, ``archive_path`` (below
+    ``root``) and ``is_folder``.  Messages by year, audit and the archives that can't be
+    opened are stored below ``folder``.
+    """
+    spark = landed.sparkSession
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    scan = archives.ArchiveScan(landed, root, f"{folder}/splits")
+    sinks.stored_dataset(scan.unreadable(), f"{folder}/unreadable")
+    entries = scan.entries().join(landed.select("upload_id", "account_id", "archive_path"), "archive_path").drop("archive_path")
+    # Unpacked once, as the archives are slower to read than a table.
+    return _Ingested(landed, sinks.stored_dataset(entries, f"{folder}/entries"), folder).messages
+
+
+def ingest_rejects(spark, root):
+    """Every message file and element that ingest leaves out, stored with the reason."""
+    folder = _run_folder(spark, "ingest_rejects", root)
+    return sinks.stored_dataset(ing.ingest_rejects(ing.staged_elements(_entries(spark, root))), folder)
 
 
 def ingest_audit(spark, root):
@@ -174,7 +223,14 @@ def ingest_audit(spark, root):
 
 
 def archive_available_years(spark, root):
-    return ing.archive_available_years(ing.ingest_archives(_entries(spark, root)))
+    return ing.archive_available_years(ing.loaded_messages(
+        ing.staged_elements(_entries(spark, root)).withColumn("channel_name", F.lit(None))))
+
+
+def recap_uploads(spark, root):
+    """Every upload's first recap, or the reason why there is none."""
+    found = _ingested(spark, root, _run_folder(spark, "recap_uploads", root))
+    return uploads.recap_uploads(found.uploads, found.audit, found.messages)
 
 
 def convert_message_files(spark, root):
@@ -188,8 +244,25 @@ def convert_export_folders(spark, root):
 
 
 def upsert_reuploads(spark, root):
-    return ing.upsert_reuploads(_messages(spark, root), tables.uploads(spark, root),
-                                _entries(spark, root))
+    """The message store after each account's latest good upload has replaced its messages, all in one commit."""
+    folder = _run_folder(spark, "upsert_reuploads", root)
+    found, stored = _ingested(spark, root, folder), _messages(spark, root)
+    latest = ing.latest_ok_uploads(found.uploads, found.audit)
+    store = KeyedStore(spark, f"{folder}/messages", ["account_id"], stored.schema)
+    store.overwrite(stored)
+    store.replace(ing.latest_messages(found.messages, latest).select(stored.columns), latest)
+    return store.read()
+
+
+def refresh_recap_store(spark, root):
+    """The store of ready recaps after uploads: only accounts with a good one are computed anew."""
+    folder = _run_folder(spark, "refresh_recap_store", root)
+    found, before = _ingested(spark, root, folder), uploads.ready_recaps(_messages(spark, root))
+    latest = ing.latest_ok_uploads(found.uploads, found.audit)
+    store = KeyedStore(spark, f"{folder}/recaps", ["account_id"], before.schema)
+    store.overwrite(before)
+    store.replace(uploads.ready_recaps(ing.latest_messages(found.messages, latest)), latest)
+    return store.read()
 
 
 # Stores and streams.  Their output lives below the session's shared

@@ -36,6 +36,15 @@ def message_files(entries: DataFrame) -> DataFrame:
     return entries.where(is_message_file(F.col("path"), F.col("kind")))
 
 
+def without_message_bodies(entries: DataFrame) -> DataFrame:
+    """All entries, with the text of those files only that names are read from.
+
+    Stored, it serves every table of this module without reading the messages again.
+    """
+    names = F.col("path").rlike(r"(?i)(messages|guilds)/index\.json\z|guild\.json\z") | F.col("path").contains("channel.json")
+    return entries.withColumn("body", F.when(names, F.col("body")))
+
+
 def folder_of(path: Column) -> Column:
     """The path segment before the file name; '' without a '/'."""
     parts = F.split(path, "/", -1)

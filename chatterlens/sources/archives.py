@@ -1,104 +1,148 @@
-"""Sources that turn uploaded archives into the entries table.
-
-Spark has no ZIP reader, so :func:`scan_archives` lists the archives with
-the ``binaryFile`` source (paths only) and opens each one inside a task
-with Python's ``zipfile`` through a seekable file of ``pyarrow.fs``; the
-archive is never copied to the driver or extracted to disk, and entries
-leave the task in small batches.  An unreadable archive yields no
-entries, which the ingest audit reports as corrupt.  Unzipped export
-folders are plain files and are read with ``binaryFile`` directly.
+"""Reading uploaded archives, ZIP files and unzipped export folders, into the entries table.
+
+Spark has no reader for archives.  A first pass lists each archive's entries, from
+the ZIP's directory or the folder tree, and deals them out in splits of bounded
+size, so that a large archive is read by many tasks.  The second pass opens the
+splits, through seekable files and without copies on disk.  An archive that can't
+be opened is reported and gives no entries; an entry that can't be read is left out
+alone.
 """
 
 from __future__ import annotations
 
 import zipfile
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENTRY_COLUMNS = "archive_path string, entry_no int, path string, kind string, body string"
-COLUMNS = ["archive_path", "entry_no", "path", "kind", "body"]
+from chatterlens.sources.sinks import stored_dataset
+
+#: Text that a split holds, if it has more than one entry.
+SPLIT_BYTES = 32 << 20
 #: Entries leave a task in batches of at most so many rows, and about so many characters.
 BATCH_ROWS, BATCH_CHARS = 256, 16 << 20
 #: What damaged, encrypted and unknown archives raise.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError, NotImplementedError)
 
+SPLITS = "archive_path string, is_folder boolean, numbers array<int>, paths array<string>, problem string"
+ENTRIES = "archive_path string, entry_no int, path string, kind string, body string"
+
 
-def _open(uri: str):
+def _location(root: str):
+    """The file system that holds ``root``, and the folder's path in it."""
     from pyarrow import fs
-    filesystem, path = fs.FileSystem.from_uri(uri)
-    return filesystem.open_input_file(path)
+    filesystem, path = fs.FileSystem.from_uri(root)
+    return filesystem, path.rstrip("/")
 
 
-def _unzip(batches):
-    for pdf in batches:
-        for uri in pdf["path"]:
+def _listed(filesystem, path: str, is_folder: bool) -> list[tuple[int, str, int]]:
+    """Number, path and size of an archive's entries; if a path repeats, the last entry counts."""
+    if not is_folder:
+        with filesystem.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+            last = {info.filename: (no, info.filename, info.file_size) for no, info in enumerate(archive.infolist())}
+            return sorted(last.values())
+    from pyarrow import fs
+    path = path.rstrip("/")
+    found = filesystem.get_file_info(fs.FileSelector(path, recursive=True))
+    names = sorted((file.path[len(path) + 1:] + ("" if file.is_file else "/"), file.size or 0) for file in found)
+    return [(no, name, size) for no, (name, size) in enumerate(names)]
+
+
+def _splits(root: str):
+    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _location(root)
+        for batch in batches:
+            for archive, is_folder in zip(batch.archive_path, batch.is_folder):
+                rows, problem = [], None
+                try:
+                    held = 0
+                    for no, name, size in _listed(filesystem, f"{base}/{archive}", is_folder):
+                        if not rows or held + size > SPLIT_BYTES:
+                            rows.append(([], []))
+                            held = 0
+                        rows[-1][0].append(no)
+                        rows[-1][1].append(name)
+                        held += size
+                except UNREADABLE as error:
+                    rows, problem = [], f"{type(error).__name__}: {error}"
+                yield pd.DataFrame([(archive, is_folder, *row, problem) for row in rows or [([], [])]],
+                                   columns=["archive_path", "is_folder", "numbers", "paths", "problem"])
+
+    return plan
+
+
+def _readable(filesystem, path: str, is_folder: bool, numbers: list[int], paths: list[str]) -> Iterator[tuple]:
+    """Number, path, kind and text of the entries that can be read."""
+    if is_folder:
+        for no, name in zip(numbers, paths):
+            if name.endswith("/"):
+                yield no, name[:-1], "dir", None
+                continue
             try:
-                with _open(uri) as handle, zipfile.ZipFile(handle) as archive:
-                    # Decompress everything once, in small pieces, so that a damaged archive gives no entries at all.
-                    damaged = archive.testzip()
-                    if damaged is None:
-                        yield from _entries(uri, archive)
+                with filesystem.open_input_file(f"{path.rstrip('/')}/{name}") as file:
+                    body = file.read()
             except UNREADABLE:
                 continue
+            yield no, name, "file", body.decode("utf-8", "replace")
+        return
+    with filesystem.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+        entries = archive.infolist()
+        for no in numbers:
+            info = entries[no]
+            try:
+                body = None if info.is_dir() else archive.read(info).decode("utf-8", "replace")
+            except UNREADABLE:
+                continue
+            yield no, info.filename, "dir" if info.is_dir() else "file", body
 
 
-def _entries(uri: str, archive: zipfile.ZipFile):
-    rows, size = [], 0
-    for no, info in enumerate(archive.infolist()):
-        is_dir = info.is_dir()
-        body = None if is_dir else archive.read(info).decode("utf-8", "replace")
-        rows.append((uri, no, info.filename, "dir" if is_dir else "file", body))
-        size += len(body or "")
-        if len(rows) >= BATCH_ROWS or size >= BATCH_CHARS:
-            yield pd.DataFrame(rows, columns=COLUMNS)
-            rows, size = [], 0
-    if rows:
-        yield pd.DataFrame(rows, columns=COLUMNS)
-
-
-def scan_archives(spark: SparkSession, root: str, pattern: str = "*.[zZ][iI][pP]") -> DataFrame:
-    """Entries of every ZIP archive below ``root``; one task per group of archives."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(root).select("path"))
-    return files.mapInPandas(_unzip, ENTRY_COLUMNS)
-
+def _read(root: str):
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _location(root)
+        for batch in batches:
+            rows, held = [], 0
+            for split in batch.itertuples():
+                for entry in _readable(filesystem, f"{base}/{split.archive_path}", split.is_folder, split.numbers, split.paths):
+                    rows.append((split.archive_path, *entry))
+                    held += len(entry[3] or "")
+                    if len(rows) >= BATCH_ROWS or held >= BATCH_CHARS:
+                        yield pd.DataFrame(rows, columns=["archive_path", "entry_no", "path", "kind", "body"])
+                        rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["archive_path", "entry_no", "path", "kind", "body"])
 
-def account_of(archive_path, root: str):
-    """Archive path relative to ``root``, without the .zip extension or trailing '/'."""
-    prefix = root.rstrip("/") + "/"
-    rel = F.substring_index(archive_path, prefix, -1)
-    return F.regexp_replace(rel, r"(?i)(\.zip|/)\z", "")
+    return read
 
 
-def scan_export_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Files of unzipped export folders ``root/<batch>/<package>/...`` as entries.
+class ArchiveScan:
+    """The ``archives`` (``archive_path``, ``is_folder``) below the folder ``root``, listed below ``work``.
 
-    Entry numbers follow path order within each folder; folders themselves
-    are not listed.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "content"))
-    rel = F.substring_index(F.col("path"), root.rstrip("/") + "/", -1)
-    parts = F.split(rel, "/", 3)
-    folder = F.concat_ws("/", parts[0], parts[1])
-    rows = files.select(folder.alias("account_id"), parts[2].alias("path"),
-                        F.col("content").cast("string").alias("body"))
-    w = Window.partitionBy("account_id").orderBy("path")
-    return rows.select("account_id", (F.row_number().over(w) - 1).cast("int").alias("entry_no"),
-                       "path", F.lit("file").alias("kind"), "body")
-
-
-def entries_for_uploads(scanned: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Attach upload ids to scanned ZIP entries by the archive's landing path.
-
-    ``uploads.archive_path`` is relative to the landing root, so it is
-    matched against the end of the scanned file URI; the uploads table is
-    small next to the entries and is joined on the extracted relative path.
+    Entry numbers follow the ZIP's directory or, in folders, the order of paths.
     """
-    rel = F.regexp_extract("archive_path", r"([^/]+/[^/]+/[^/]+)\z", 1)
-    u = uploads.select("upload_id", "account_id", F.col("archive_path").alias("_rel"))
-    return (scanned.withColumn("_rel", rel).join(u, "_rel", "inner")
-            .select("upload_id", "entry_no", "account_id", "path", "kind", "body"))
+
+    def __init__(self, archives: DataFrame, root: str, work: str):
+        spark = archives.sparkSession
+        n = archives.count()
+        dealt = archives.select("archive_path", "is_folder").repartition(max(1, min(n, spark.sparkContext.defaultParallelism * 8)))
+        self._splits = stored_dataset(dealt.mapInPandas(_splits(root), SPLITS), work)
+        self._root = root
+
+    def entries(self) -> DataFrame:
+        """``archive_path, entry_no, path, kind, body`` of every entry that can be read."""
+        splits = self._splits.where(F.size("numbers") > 0)
+        return splits.repartition(max(1, min(splits.count(), 10_000))).mapInPandas(_read(self._root), ENTRIES)
+
+    def unreadable(self) -> DataFrame:
+        """``archive_path, problem`` of the archives that can't be opened."""
+        return self._splits.where(F.col("problem").isNotNull()).select("archive_path", "problem")
+
+
+def find_zip_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All ZIP files at any depth below ``root``, as `ArchiveScan` takes them."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").option(
+        "recursiveFileLookup", "true").load(root).select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+    return files.select(F.substring_index("path", root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/", -1).alias("archive_path"),
+                        F.lit(False).alias("is_folder"))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.expressions import utc_date
 from chatterlens.operators import ingest as ing
+from chatterlens.operators.dimensions import without_message_bodies
 from chatterlens.operators.signals import signal_aggs
+from chatterlens.sources.store import KeyedStore
 
 MESSAGE_SCHEMA = ("account_id string, message_id string, ts timestamp, contents string, "
                   "attachments string, channel_name string")
@@ -38,53 +40,17 @@ def _run(query_writer, checkpoint: str):
     return q
 
 
-# Keyed running totals kept as versioned snapshots.
+# Running totals per key.  In update mode, a batch brings the new totals of the
+# keys it touched, and only those are written.
 
-def _snapshot_writer(out: str, keys: list[str]):
-    """foreachBatch sink: snapshot N = snapshot N-1 with the batch's keys replaced.
-
-    Update mode hands each batch the new totals of the keys it touched, so
-    replacing those keys in the previous snapshot gives the current table.
-    Snapshot folders are named by batch id; a replayed batch overwrites its
-    own folder from the same inputs.
-    """
+def _keep_current(counts: DataFrame, store: KeyedStore, checkpoint: str) -> DataFrame:
     def write(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
         updates = updates.persist()
-        previous = latest_snapshot_path(spark, out, before=batch_id)
-        table = updates
-        if previous is not None:
-            old = spark.read.parquet(previous)
-            table = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        table.write.mode("overwrite").parquet(f"{out}/v={batch_id:012d}")
+        store.replace(updates, updates, batch_id)
         updates.unpersist()
-    return write
-
-
-def _versions(spark: SparkSession, out: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("v=") and fs.exists(done):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def latest_snapshot_path(spark: SparkSession, out: str, before: int | None = None) -> str | None:
-    versions = [v for v in _versions(spark, out) if before is None or v < before]
-    return f"{out}/v={versions[-1]:012d}" if versions else None
-
 
-def read_snapshot(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    path = latest_snapshot_path(spark, out)
-    return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return store.read()
 
 
 def stream_account_day_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -97,10 +63,7 @@ def stream_account_day_counts(spark: SparkSession, source: str, out: str, checkp
     rows = file_stream(spark, source, "chat_messages", MESSAGE_SCHEMA, max_files)
     counts = (rows.groupBy("account_id", utc_date("ts").alias("date"))
               .agg(F.count(F.lit(1)).alias("message_count")))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(_snapshot_writer(out, ["account_id", "date"])))
-    _run(writer, checkpoint)
-    return read_snapshot(spark, out, "account_id string, date date, message_count bigint")
+    return _keep_current(counts, KeyedStore(spark, out, ["account_id", "date"], counts.schema), checkpoint)
 
 
 def stream_signal_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -109,36 +72,23 @@ def stream_signal_counts(spark: SparkSession, source: str, out: str, checkpoint:
     rows = file_stream(spark, source, "chat_messages", MESSAGE_SCHEMA, max_files)
     counts = rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("total_messages"),
                                             *signal_aggs())
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _snapshot_writer(out, ["account_id"]))
-    _run(writer, checkpoint)
-    schema = "account_id string, total_messages bigint, " + ", ".join(
-        f"{c} bigint" for c in counts.columns[2:])
-    return read_snapshot(spark, out, schema)
+    return _keep_current(counts, KeyedStore(spark, out, ["account_id"], counts.schema), checkpoint)
 
 
 # Continuous archive ingest.
 
-def _ingest_writer(out: str):
-    """foreachBatch sink: land the batch, then re-derive every upload it touched.
+def _land(out: str):
+    """foreachBatch sink: append the batch's messages by UTC year, and the files that names come from.
 
-    A message file's label depends on other entries of its upload
-    (channel.json, indexes, guild files) that may arrive later, so each
-    touched upload is re-ingested from all of its landed entries and its
-    (year, upload) partitions are overwritten.  Landing is keyed by batch
-    id and the re-derivation only depends on landed data, so replaying a
-    batch after a failure neither loses nor doubles rows.
+    What a channel is called can depend on files that arrive later, so labels are
+    joined when the table is read, and no message is ever written again.  A batch
+    replayed after a failure rewrites its own folders.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        batch.write.mode("overwrite").parquet(f"{out}/entries/batch={batch_id:012d}")
-        landed = spark.read.schema(ENTRY_SCHEMA).parquet(f"{out}/entries")
-        touched = batch.select("upload_id").distinct()
-        entries = landed.join(touched, "upload_id", "left_semi")
-        rows = ing.ingest_archives(entries).withColumn("year", F.year(utc_date("ts")).cast("int"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "upload_id").parquet(f"{out}/messages"))
+        batch.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        elements = ing.staged_elements(batch).where(F.col("ts").isNotNull()).withColumn("year", F.year(utc_date("ts")))
+        elements.write.mode("overwrite").partitionBy("year").parquet(f"{out}/messages/batch={batch_id:012d}")
+        without_message_bodies(batch).write.mode("overwrite").parquet(f"{out}/names/batch={batch_id:012d}")
     return write
 
 
@@ -146,16 +96,14 @@ def stream_ingest_entries(spark: SparkSession, source: str, out: str, checkpoint
                           max_files: int | None = None) -> DataFrame:
     """Ingest archive entries as they arrive; returns the current message table."""
     entries = file_stream(spark, source, "archive_entries", ENTRY_SCHEMA, max_files)
-    _run(entries.writeStream.foreachBatch(_ingest_writer(out)), checkpoint)
+    # An empty batch before the first, so that the table can be read when nothing has arrived.
+    _land(out)(spark.createDataFrame([], ENTRY_SCHEMA), -1)
+    _run(entries.writeStream.foreachBatch(_land(out)), checkpoint)
     return read_ingested(spark, out)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    cols = ["upload_id", "account_id", "message_id", "ts", "contents", "attachments", "channel_name"]
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{out}/messages")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], "upload_id bigint, account_id string, message_id string, "
-                                         "ts timestamp, contents string, attachments string, "
-                                         "channel_name string")
-    return spark.read.parquet(f"{out}/messages").select(*cols)
+    """The messages that have arrived, with the labels that follow from all files so far."""
+    schema = ing.staged_elements(spark.createDataFrame([], ENTRY_SCHEMA)).withColumn("year", F.lit(0)).schema
+    messages, names = spark.read.schema(schema).parquet(f"{out}/messages"), spark.read.schema(ENTRY_SCHEMA).parquet(f"{out}/names")
+    return ing.loaded_messages(ing.labelled(messages, names))

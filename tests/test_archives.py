@@ -1,72 +1,80 @@
-"""Archive sources: entries written into ZIP files and folders read back unchanged."""
+"""Archives written to disk and read back, whole and damaged."""
 
 import os
 import zipfile
 
-import pyarrow.parquet as pq
-from pyspark.sql import functions as F
-
-from chatterlens.operators import ingest as ing
-from chatterlens.sources import archives, tables
-from helpers import assert_same, rows_of
-
-
-def test_zip_round_trip(spark, sf0001, scratch_dir):
-    entries = pq.read_table(f"{sf0001}/archive_entries.parquet").to_pylist()
-    uploads = {u["upload_id"]: u for u in pq.read_table(f"{sf0001}/uploads.parquet").to_pylist()}
-    zipped = set()
-    for uid, u in uploads.items():
-        if u["file_format"] != "zip":
-            continue
-        target = os.path.join(scratch_dir, u["archive_path"])
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        mine = sorted((e for e in entries if e["upload_id"] == uid), key=lambda e: e["entry_no"])
-        with zipfile.ZipFile(target, "w") as z:
-            for e in mine:
-                if e["kind"] == "dir":
-                    z.writestr(zipfile.ZipInfo(e["path"]), "")
-                else:
-                    z.writestr(e["path"], e["body"] or "")
-        if mine:
-            zipped.add(uid)
-    bad = os.path.join(scratch_dir, "landing", "batch99", "broken.zip")
-    os.makedirs(os.path.dirname(bad), exist_ok=True)
-    with open(bad, "w") as f:
-        f.write("not a zip archive")  # made up for the test: an unreadable upload
-    scanned = archives.scan_archives(spark, scratch_dir)
-    got = archives.entries_for_uploads(scanned, tables.uploads(spark, sf0001))
-    expected = (tables.archive_entries(spark, sf0001)
-                .where(F.col("upload_id").isin(*zipped))
-                .withColumn("body", F.when(F.col("kind") == "file", F.coalesce("body", F.lit("")))))
-    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
-    assert ing.ingest_archives(got).count() == ing.ingest_archives(expected).count()
-
-
-def test_damaged_archives_give_nothing_and_others_all(spark, scratch_dir):
-    for name in ("good", "damaged"):
-        with zipfile.ZipFile(os.path.join(scratch_dir, f"{name}.zip"), "w", zipfile.ZIP_DEFLATED) as z:
-            for n in range(300):
-                z.writestr(f"messages/c{n}/messages.json", "[]" * 50)
-    path = os.path.join(scratch_dir, "damaged.zip")
+import pytest
+
+from chatterlens import jobs
+from chatterlens.sources import archives
+
+MESSAGE = '[{"ID": "1", "Timestamp": "2025-01-01 10:00:00", "Contents": "hi"}]'
+FILES = {"messages/c5/messages.json": MESSAGE, "messages/c5/channel.json": '{"name": "chess"}', "messages/a b+%é.txt": "x" * 50,
+         "README.txt": "ü"}
+
+
+def scan(spark, rows, root, work):
+    return archives.ArchiveScan(spark.createDataFrame(rows, "archive_path string, is_folder boolean"), root, work)
+
+
+def write_zip(root, name, files, mode="w"):
+    path = os.path.join(root, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with zipfile.ZipFile(path, mode, zipfile.ZIP_DEFLATED) as z:
+        for member, body in files:
+            z.writestr(member, body)
+    return path
+
+
+@pytest.fixture
+def landing(scratch_dir):
+    root = os.path.join(scratch_dir, "landing")
+    write_zip(root, "a/b/c/one.ZIP", [("messages/", ""), *FILES.items()])
+    for member, body in FILES.items():
+        path = os.path.join(root, "deep/er/folder", member)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(body)
+    os.makedirs(os.path.join(root, "empty"))
+    return root
+
+
+@pytest.mark.parametrize("split", [archives.SPLIT_BYTES, 10])
+def test_zip_files_and_folders_at_any_depth(spark, scratch_dir, landing, monkeypatch, split):
+    monkeypatch.setattr(archives, "SPLIT_BYTES", split)
+    found = scan(spark, [("a/b/c/one.ZIP", False), ("deep/er/folder", True), ("empty", True)], landing, f"{scratch_dir}/splits")
+    rows = found.entries().collect()
+    for archive in ("a/b/c/one.ZIP", "deep/er/folder"):
+        assert {r.path: r.body for r in rows if r.archive_path == archive and r.kind == "file"} == FILES
+    folder = sorted((r.entry_no, r.path) for r in rows if r.archive_path == "deep/er/folder" and r.kind == "file")
+    assert [path for _, path in folder] == sorted(FILES)
+    assert len(rows) == 2 * len(FILES) + 3 and found.unreadable().count() == 0
+    assert [r.archive_path for r in archives.find_zip_archives(spark, landing).collect()] == ["a/b/c/one.ZIP"]
+
+
+def test_damage_stays_where_it_is(spark, scratch_dir):
+    path = write_zip(scratch_dir, "damaged.zip", [(f"messages/c{n}/messages.json", "[]" * 50) for n in range(30)])
     with zipfile.ZipFile(path) as z:
-        info = z.infolist()[290]
+        info = z.infolist()[20]
     with open(path, "r+b") as f:  # made up for the test: one member's data is overwritten
         f.seek(info.header_offset + 30 + len(info.filename))
         f.write(b"\xff" * 4)
-    got = archives.scan_archives(spark, scratch_dir).groupBy(F.regexp_extract("archive_path", r"(\w+)\.zip", 1)).count()
-    assert [tuple(r) for r in got.collect()] == [("good", 300)]
+    with open(os.path.join(scratch_dir, "broken.zip"), "w") as f:
+        f.write("not a zip archive")  # made up for the test
+    with pytest.warns(UserWarning):
+        write_zip(scratch_dir, "twice.zip", [("a.txt", "old"), ("b.txt", "b"), ("a.txt", "new")])
+    found = scan(spark, [(name, False) for name in ("damaged.zip", "broken.zip", "twice.zip", "missing.zip")], scratch_dir,
+                 f"{scratch_dir}/splits")
+    rows = found.entries().collect()
+    assert {r.entry_no for r in rows if r.archive_path == "damaged.zip"} == set(range(30)) - {20}
+    assert sorted((r.entry_no, r.body) for r in rows if r.archive_path == "twice.zip") == [(1, "b"), (2, "new")]
+    assert {r.archive_path for r in found.unreadable().collect()} == {"broken.zip", "missing.zip"}
 
 
-def test_export_folders(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "landing")
-    base = os.path.join(root, "batch01", "package-x", "Messages", "c5")
-    os.makedirs(base)
-    with open(os.path.join(base, "messages.json"), "w") as f:
-        f.write('[{"ID": "1", "Timestamp": "2025-01-01 10:00:00", "Contents": "hi"}]')
-    with open(os.path.join(base, "channel.json"), "w") as f:
-        f.write('{"id": "5", "name": "general"}')
-    got = archives.scan_export_folders(spark, root).collect()
-    assert {(r.account_id, r.path) for r in got} == {
-        ("batch01/package-x", "Messages/c5/channel.json"),
-        ("batch01/package-x", "Messages/c5/messages.json")}
-    assert sorted(r.entry_no for r in got) == [0, 1]
+def test_landed_archives_become_messages(spark, scratch_dir, landing):
+    landed = spark.createDataFrame([(1, "x", "a/b/c/one.ZIP", False), (2, "y", "deep/er/folder", True), (3, "z", "gone.zip", False)],
+                                   "upload_id long, account_id string, archive_path string, is_folder boolean")
+    rows = jobs.ingest_landed_archives(landed, landing, f"{scratch_dir}/out").collect()
+    assert sorted((r.upload_id, r.account_id, r.message_id, r.channel_name) for r in rows) == [(1, "x", "1", "chess"), (2, "y", "1", "chess")]
+    assert {r.upload_id: r.status for r in spark.read.parquet(f"{scratch_dir}/out/audit").collect()} == {
+        1: "ok", 2: "ok", 3: "corrupt_archive"}

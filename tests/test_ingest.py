@@ -102,6 +102,38 @@ def test_damaged_files(spark):
     assert (audit.files, audit.skipped_files, audit.messages, audit.status) == (4, 1, 5, "ok")
 
 
+# Made up: texts that a lenient parser takes for JSON.
+@pytest.mark.parametrize("body", ["{} garbage", "{}{}", "{}],[{}", "[NaN]", "['a']", "[1,]", "[01]", "[.5]", "{{1:2}}", "", "[1"])
+def test_only_valid_json_counts(spark, body):
+    for valid in ("[1]", '{"messages": []}'):
+        broken = body.replace("{}", valid)
+        files = [("messages/c1/messages.json", broken), ("messages/index.json", broken)]
+        audit = ing.ingest_audit(spark.createDataFrame([(1, "acct")], "upload_id bigint, account_id string"), entries_df(spark, files))
+        assert audit.first().skipped_files == 1
+        assert ing.convert_message_files(entries_df(spark, files)).count() == 0
+
+
+@pytest.mark.parametrize("number", ["1.50", "1e3", "-0", "-2.0E-7", "1234567890123456789", "9" * 42])
+def test_numbers_keep_their_text(spark, number):
+    body = f'[{{"ID": {number}, "Date": {number}, "Contents": {{"a": [{number}, "x: 1.50, 2"]}}, "Attachments": "1.50"}}]'
+    entries = entries_df(spark, [("messages/c1/messages.json", body)])
+    row = ing.conform_fields(entries).first()
+    assert (row.message_id, row.raw_ts, row.raw_ts_kind) == (number, number, "number")
+    assert (row.contents, row.attachments) == (f'{{"a":[{number},"x: 1.50, 2"]}}', "1.50")
+    assert number in ing.explode_message_files(entries).first().element
+
+
+def test_rejects_tell_what_was_left_out(spark):
+    bodies = ["", None, "[1", "{}", '{"messages": 3}', "[]", '[null, {"ID": 1.0}, {"Date": "now"}, {"Date": "2025-01-01"}]']
+    rows = [(1, n, "acct", f"messages/c{n}/messages.json", "file", body) for n, body in enumerate(bodies)]
+    elements = ing.staged_elements(spark.createDataFrame(rows, ENTRY_SCHEMA))
+    assert sorted(((r.entry_no, r.pos, r.reason, r.raw_ts, r.content) for r in ing.ingest_rejects(elements).collect()), key=str) == [
+        (0, None, "empty_file", None, ""), (1, None, "empty_file", None, None), (2, None, "malformed_file", None, "[1"),
+        (3, None, "no_message_list", None, "{}"), (4, None, "no_message_list", None, '{"messages": 3}'),
+        (6, 0, "null_element", None, "null"), (6, 1, "no_timestamp", None, '{"ID":1.0}'), (6, 2, "bad_timestamp", "now", '{"Date":"now"}')]
+    assert elements.where("ts IS NOT NULL").count() == 1
+
+
 @pytest.mark.parametrize("raw,cleaned", [
     ("Direct Message with sam#0", "sam#0"),
     (" dev#0 ", "dev"),
