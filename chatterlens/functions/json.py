@@ -34,7 +34,10 @@ def with_exact_numbers(text: Column) -> Column:
 
 
 def once(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed a single time, however often ``use`` mentions it."""
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` mentions it.
+
+    This also keeps expressions small where the optimizer copies them into filters.
+    """
     return F.transform(F.array(value), use)[0]
 
 
@@ -84,7 +87,7 @@ def present(v: Column) -> Column:
 
 def non_null(v: Column) -> Column:
     """The value, with JSON null turned into SQL NULL."""
-    return F.when(present(v), v)
+    return once(v, lambda v: F.when(present(v), v))
 
 
 # Variant type names (leading word of schema_of_variant) to JSON kinds.
@@ -114,7 +117,7 @@ def _is_marked(v: Column) -> Column:
 
 def string_or_null(v: Column) -> Column:
     """The value if it is a JSON string, else NULL."""
-    return F.when((F.schema_of_variant(v) == "STRING") & ~_is_marked(v), F.try_variant_get(v, "$", "string"))
+    return once(v, lambda v: F.when((F.schema_of_variant(v) == "STRING") & ~_is_marked(v), F.try_variant_get(v, "$", "string")))
 
 
 def to_text(v: Column) -> Column:
@@ -124,9 +127,13 @@ def to_text(v: Column) -> Column:
 
 def as_text(v: Column) -> Column:
     """A string as is; any other value as its JSON text (numbers as written); JSON null gives NULL."""
-    plain = F.try_variant_get(v, "$", "string")
-    return F.when(plain.startswith(_MARK), F.substring(plain, len(_MARK) + 1, 1 << 30)).when(
-        F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"), to_text(v)).otherwise(plain)
+
+    def text(v: Column) -> Column:
+        plain = F.try_variant_get(v, "$", "string")
+        return F.when(plain.startswith(_MARK), F.substring(plain, len(_MARK) + 1, 1 << 30)).when(
+            F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"), to_text(v)).otherwise(plain)
+
+    return once(v, text)
 
 
 def first_present(v: Column, keys) -> Column:

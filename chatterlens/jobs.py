@@ -233,6 +233,18 @@ def recap_uploads(spark, root):
     return uploads.recap_uploads(found.uploads, found.audit, found.messages)
 
 
+def server_activity(spark, root):
+    """Where people talk: messages per server of each upload, and in direct conversations."""
+    entries = _entries(spark, root)
+    return ing.server_activity(ing.labelled(ing.staged_elements(entries), entries))
+
+
+def publish_recap_documents(spark, root):
+    """Every recap as a JSON document, to be found by account and year."""
+    return sinks.stored_for_lookup(recap.recap_documents(uploads.ready_recaps(_messages(spark, root))),
+                                   _run_folder(spark, "publish_recap_documents", root), ["account_id", "year"])
+
+
 def convert_message_files(spark, root):
     return sinks.stored_dataset(ing.convert_message_files(_entries(spark, root)),
                                 _run_folder(spark, "convert_message_files", root))

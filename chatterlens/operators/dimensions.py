@@ -226,23 +226,33 @@ def resolve_channels(metadata: DataFrame, ids: DataFrame, index: DataFrame) -> D
                     "guild_id", "inline_guild")
 
 
-def label_channels(resolved: DataFrame, guilds: DataFrame) -> DataFrame:
-    """Final display label: 'guild • channel' for guild channels, else the name."""
+def placed_channels(resolved: DataFrame, guilds: DataFrame) -> DataFrame:
+    """Each message file's display label, and where it belongs.
+
+    The label is 'guild • channel' for guild channels, else the channel's name.
+    ``place`` is 'direct' for conversations between people, 'server' for channels of a
+    named guild (``server_name``), else 'other'.
+    """
     g = guilds.select("upload_id", "guild_id", F.col("guild_name").alias("_guild"))
     m = resolved.join(g, ["upload_id", "guild_id"], "left")
     m = m.withColumn("_guild_raw", F.coalesce(_nonempty(F.col("_guild")), F.col("inline_guild")))
     m = m.withColumn("_guild_clean", clean_name(F.col("_guild_raw")))
-    guild = F.col("_guild_clean")
-    name = F.col("channel_name")
+    guild, name = F.col("_guild_clean"), F.col("channel_name")
     composed = F.when(name == UNKNOWN, guild).otherwise(
         F.concat(unicode_trim(guild), F.lit(GUILD_SEPARATOR), unicode_trim(name)))
-    label = F.when((guild != "") & ~F.col("is_dm"), composed).otherwise(name)
-    return m.select("upload_id", "path", label.alias("channel_name"))
+    place = F.when(F.col("is_dm"), "direct").when(guild != "", "server").otherwise("other")
+    return m.select("upload_id", "path", F.when(place == "server", composed).otherwise(name).alias("channel_name"),
+                    place.alias("place"), F.when(place == "server", guild).alias("server_name"))
 
 
-def file_labels(entries: DataFrame) -> DataFrame:
-    """(upload_id, path, channel_name) for every message file of every upload."""
+def file_places(entries: DataFrame) -> DataFrame:
+    """(upload_id, path, channel_name, place, server_name) for every message file of every upload."""
     guilds = merge_guilds(guild_index(entries), guild_details(entries))
     resolved = resolve_channels(channel_metadata(entries), channel_ids(entries),
                                 channel_index(entries))
-    return label_channels(resolved, guilds)
+    return placed_channels(resolved, guilds)
+
+
+def file_labels(entries: DataFrame) -> DataFrame:
+    """(upload_id, path, channel_name) for every message file of every upload."""
+    return file_places(entries).select("upload_id", "path", "channel_name")

@@ -325,3 +325,21 @@ def recap_legacy_year(messages: DataFrame, year: int = 2025) -> DataFrame:
     """The stored-data path's recap: only ``year`` is read, legacy rules apply."""
     table = recap_table(in_year(messages, year), ["account_id"])
     return assemble(table, "legacy", F.lit(str(year)))
+
+
+def _camel(name: str) -> str:
+    first, *others = name.split("_")
+    return first + "".join(map(str.capitalize, others))
+
+
+def recap_documents(recaps: DataFrame) -> DataFrame:
+    """``account_id, year, document``: each recap as one JSON object with members in camel case.
+
+    Maps become objects; nulls are written out; the year is a number unless it is 'all'.
+    """
+    emojis = F.transform("top_emojis", lambda e: F.struct(e["name"].alias("name"), e["id"].alias("id"),
+                                                          e["is_animated"].alias("isAnimated"), e["count"].alias("count")))
+    fields = [(emojis if name == "top_emojis" else F.col(name)).alias(_camel(name)) for name in RECAP_FIELDS if name != "year"]
+    year = F.when(F.col("year") == "all", F.lit('"all"')).otherwise(F.col("year"))
+    others = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return recaps.select("account_id", "year", F.concat(F.lit('{"year":'), year, F.lit(","), F.substring(others, 2, 1 << 30)).alias("document"))

@@ -102,25 +102,26 @@ def test_damaged_files(spark):
     assert (audit.files, audit.skipped_files, audit.messages, audit.status) == (4, 1, 5, "ok")
 
 
-# Made up: texts that a lenient parser takes for JSON.
-@pytest.mark.parametrize("body", ["{} garbage", "{}{}", "{}],[{}", "[NaN]", "['a']", "[1,]", "[01]", "[.5]", "{{1:2}}", "", "[1"])
-def test_only_valid_json_counts(spark, body):
-    for valid in ("[1]", '{"messages": []}'):
-        broken = body.replace("{}", valid)
-        files = [("messages/c1/messages.json", broken), ("messages/index.json", broken)]
-        audit = ing.ingest_audit(spark.createDataFrame([(1, "acct")], "upload_id bigint, account_id string"), entries_df(spark, files))
-        assert audit.first().skipped_files == 1
-        assert ing.convert_message_files(entries_df(spark, files)).count() == 0
-
-
-@pytest.mark.parametrize("number", ["1.50", "1e3", "-0", "-2.0E-7", "1234567890123456789", "9" * 42])
-def test_numbers_keep_their_text(spark, number):
-    body = f'[{{"ID": {number}, "Date": {number}, "Contents": {{"a": [{number}, "x: 1.50, 2"]}}, "Attachments": "1.50"}}]'
-    entries = entries_df(spark, [("messages/c1/messages.json", body)])
-    row = ing.conform_fields(entries).first()
-    assert (row.message_id, row.raw_ts, row.raw_ts_kind) == (number, number, "number")
-    assert (row.contents, row.attachments) == (f'{{"a":[{number},"x: 1.50, 2"]}}', "1.50")
-    assert number in ing.explode_message_files(entries).first().element
+def test_only_valid_json_counts(spark):
+    # Made up: texts that a lenient parser takes for JSON.
+    broken = [body.replace("{}", valid) for valid in ("[1]", '{"messages": []}') for body in (
+        "{} garbage", "{}{}", "{}],[{}", "[NaN]", "['a']", "[1,]", "[01]", "[.5]", "{{1:2}}", "", "[1")]
+    files = [(f"messages/c{n}/messages.json", body) for n, body in enumerate(broken)]
+    audit = ing.ingest_audit(spark.createDataFrame([(1, "acct")], "upload_id bigint, account_id string"), entries_df(spark, files))
+    assert audit.first().skipped_files == len(broken)
+    assert ing.convert_message_files(entries_df(spark, files)).count() == 0
+    assert dim.channel_index(entries_df(spark, [("messages/index.json", '{"1": "a"} garbage')])).count() == 0
+
+
+def test_numbers_keep_their_text(spark):
+    numbers = ["1.50", "1e3", "-0", "-2.0E-7", "1234567890123456789", "9" * 42]
+    body = ",".join(f'{{"ID": {number}, "Date": {number}, "Contents": {{"a": [{number}, "x: 1.50, 2"]}}, "Attachments": "1.50"}}'
+                    for number in numbers)
+    entries = entries_df(spark, [("messages/c1/messages.json", f"[{body}]")])
+    rows = ing.conform_fields(entries).orderBy("pos").collect()
+    assert [(r.message_id, r.raw_ts, r.raw_ts_kind, r.contents, r.attachments) for r in rows] == [
+        (n, n, "number", f'{{"a":[{n},"x: 1.50, 2"]}}', "1.50") for n in numbers]
+    assert all(n in r.element for n, r in zip(numbers, ing.explode_message_files(entries).orderBy("pos").collect()))
 
 
 def test_rejects_tell_what_was_left_out(spark):
