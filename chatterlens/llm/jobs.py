@@ -84,7 +84,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once strings of 400 bytes that repeat in the corpus are removed."""
     return suffixes.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
