@@ -22,8 +22,9 @@ def approx_top_words(messages: DataFrame, year="all", n: int = 20,
     # A sketch that tracks m items is off by at most 3.5 / m of all it has seen.
     tracked = max(n, math.ceil(3.5 / error))
     tokens = word_tokens(in_year(messages, year), ACCOUNT).where(~F.col("is_emoji_tag"))
-    tops = tokens.groupBy("account_id").agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("top"))
-    ranked = tops.select("account_id", F.posexplode(F.array_sort(F.transform(
-        "top", lambda t: F.struct((-t["count"]).alias("order"), t["item"].alias("word"))))).alias("at", "t"))
+    tops = tokens.groupBy("account_id").agg(F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("top"))
+    # All that is tracked is sorted, as the sketch itself would choose among equal counts by chance.
+    ranked = tops.select("account_id", F.posexplode(F.slice(F.array_sort(F.transform(
+        "top", lambda t: F.struct((-t["count"]).alias("order"), t["item"].alias("word")))), 1, n)).alias("at", "t"))
     return ranked.select("account_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("t.word").alias("word"),
                          (-F.col("t.order")).cast("bigint").alias("word_count"))

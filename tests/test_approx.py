@@ -36,3 +36,9 @@ def test_estimates_within_bound(spark, sf001, error):
             if a == acct and w in listed:
                 assert n >= twentieth - 2 * e
     assert set(by_acct) == set(totals)
+
+
+def test_equal_counts_are_ranked_by_word(spark):
+    rows = [("a", f"word{n:03d}") for n in range(60)]
+    messages = spark.createDataFrame(rows, "account_id string, contents string").withColumn("ts", F.current_timestamp())
+    assert [r.word for r in approx_top_words(messages).orderBy("rank").collect()] == [f"word{n:03d}" for n in range(20)]
