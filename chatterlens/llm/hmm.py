@@ -28,9 +28,9 @@ STATES, ROUNDS, OWN_CLASS, OTHERS = 6, 4, 2000, 1024
 HELD = 1 << 18
 #: The token that ends every text.  No word has this number but by chance.
 END = np.uint64(1)
-#: Bytes of texts whose states are followed side by side, and tokens of the stretches into which
-#: training cuts long texts, each beginning like a text.
-SLICE, STRETCH = 4 << 20, 256
+#: Bytes of texts whose states are followed side by side, and tokens of the stretches of long texts
+#: that training follows side by side as well.
+SLICE, STRETCH = 4 << 20, 1024
 
 
 @dataclass(frozen=True)
@@ -91,15 +91,21 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame) -> WordCounts:
-    """Up to ``HELD`` words: those above the count that fewer reach."""
-    least, reach = 1 << 62, 0
-    for row in counts.groupBy(F.least("n", F.lit(1 << 16)).alias("n")).agg(F.count("*").alias("words")).orderBy(
-            F.desc("n")).collect():
-        reach += row.words
-        if reach > HELD:
+    """About ``HELD`` of the most frequent words, or all if there are fewer.
+
+    Words are ordered by 1/64 of a doubling of their count; of those that share the last
+    place, the ones with the smallest numbers are held.
+    """
+    place = F.floor(F.log2("n") * 64)
+    least, last, free = -1, (1 << 63) - 1, HELD
+    for row in counts.groupBy(place.alias("place")).agg(F.count("*").alias("words")).orderBy(F.desc("place")).collect():
+        if row.words > free:
+            # Numbers are evenly spread over all 64-bit ones.
+            least, last = row.place, (free << 64) // row.words - (1 << 63)
             break
-        least = row.n
-    rows = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "number").toPandas()
+        free -= row.words
+    rows = counts.where((place > least) | (place == least) & (F.col("number") < last)).orderBy(
+        F.desc("n"), "number").toPandas()
     classes = np.full(len(rows), -1)
     own = np.flatnonzero(rows.number.to_numpy() != int(END))[:OWN_CLASS - 1]
     classes[own] = 1 + np.arange(len(own))
@@ -116,12 +122,16 @@ def _side_by_side(borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return order, borders[:-1][order], live
 
 
-def forward(model: MarkovModel, borders: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scaled forward recursion: per token, the states' chances given all tokens so far, and the token's."""
+def forward(model: MarkovModel, borders: np.ndarray, classes: np.ndarray,
+            starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled forward recursion: per token, the states' chances given all tokens so far, and the token's.
+
+    ``starts`` holds the chances of each text's first state, if they aren't the model's.
+    """
     seen = model.emit.T[classes]
     scale = np.empty(len(classes))
-    _, first, live = _side_by_side(borders)
-    state = np.tile(model.start, (len(first), 1))
+    order, first, live = _side_by_side(borders)
+    state = np.tile(model.start, (len(first), 1)) if starts is None else starts[order]
     for step, n in enumerate(live):
         at = first[:n] + step
         state = state[:n] * seen[at]
@@ -132,17 +142,60 @@ def forward(model: MarkovModel, borders: np.ndarray, classes: np.ndarray) -> tup
     return seen, scale
 
 
-def expected_counts(model: MarkovModel, borders: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of the texts: of first states, moves, and classes per state, in a row."""
-    before, scale = forward(model, borders, classes)
-    _, first, live = _side_by_side(borders)
-    moves = np.zeros_like(model.move)
-    later = np.ones((len(first), len(model.start)))
+def _passages(model: MarkovModel, borders: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Per stretch, up to a factor, the chance of its tokens and of the next state, by its first state."""
+    order, first, live = _side_by_side(borders)
+    passages = np.tile(np.eye(len(model.start)), (len(first), 1, 1))
+    for step, n in enumerate(live):
+        ahead = (passages[:n] * model.emit.T[classes[first[:n] + step]][:, None]) @ model.move
+        passages[:n] = ahead / ahead.sum(axis=(1, 2), keepdims=True)
+    return passages[np.argsort(order)]
+
+
+def expected_counts(model: MarkovModel, borders: np.ndarray, classes: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
+    """Baum-Welch counts of the texts: of first states, moves, and classes per state, in a row.
+
+    Texts of more than ``stretch`` tokens are cut and their parts followed side by side.  What
+    the parts before and after say about the states at a cut is worked out first, so the
+    counts are those of whole texts.
+    """
+    parts = -(-np.diff(borders) // stretch)
+    begins = np.cumsum(parts) - parts
+    inner = np.arange(parts.sum()) - np.repeat(begins, parts)
+    cuts = np.append(np.repeat(borders[:-1], parts) + inner * stretch, borders[-1])
+    starts = np.tile(model.start, (len(inner), 1))
+    later = np.ones_like(starts)
+    continued = np.flatnonzero(inner)
+    if len(continued):
+        long = np.flatnonzero(np.repeat(parts, parts) > 1)
+        sizes = np.diff(cuts)[long]
+        ends = np.cumsum(sizes)
+        taken = np.repeat(cuts[long] - ends + sizes, sizes) + np.arange(ends[-1])
+        passages = np.empty((len(inner), *model.move.shape))
+        passages[long] = _passages(model, np.append(0, ends), classes[taken])
+        for part in continued:
+            ahead = starts[part - 1] @ passages[part - 1]
+            starts[part] = ahead / ahead.sum()
+        for part in continued[::-1]:
+            # The chance of all that follows the part before, by the state that comes next.
+            follows = passages[part] @ later[part]
+            later[part - 1] = follows / follows.sum()
+    before, scale = forward(model, cuts, classes, starts)
+    for part in continued:
+        behind = model.move @ later[part - 1]
+        later[part - 1] = behind / (before[cuts[part] - 1] @ behind)
+    order, first, live = _side_by_side(cuts)
+    later, moves = later[order], np.zeros_like(model.move)
     chances = before.copy()
-    for step in range(len(live) - 1, 0, -1):
+    chances[cuts[1:][order] - 1] *= later
+    for step in range(len(live) - 1, -1, -1):
         n = live[step]
         at = first[:n] + step
         ahead = model.emit.T[classes[at]] * later[:n] / scale[at][:, None]
+        if not step:
+            cut = inner[order] > 0
+            moves += before[at[cut] - 1].T @ ahead[cut]
+            break
         moves += before[at - 1].T @ ahead
         later[:n] = ahead @ model.move.T
         chances[at - 1] *= later[:n]
@@ -169,9 +222,7 @@ def train_model(docs: DataFrame, held: WordCounts, rounds: int = ROUNDS) -> Mark
             total = np.zeros(STATES + STATES * STATES + STATES * n_classes)
             for batch in row_slices(batches, "text", SLICE):
                 borders, _, classes = tokens(batch["text"], shared.value)
-                inside = np.arange(len(classes)) - np.repeat(borders[:-1], np.diff(borders))
-                stretches = np.append(np.flatnonzero(inside % STRETCH == 0), len(classes))
-                total += expected_counts(current, stretches, classes)
+                total += expected_counts(current, borders, classes)
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 

@@ -65,18 +65,33 @@ def test_toxic_words_of_a_rare_language(spark):
 def test_forward_recursion_adds_up_all_paths():
     rng = np.random.default_rng(0)
     model = hmm.MarkovModel(*(x / x.sum(axis=-1, keepdims=True) for x in (rng.random(2), rng.random((2, 2)), rng.random((2, 3)))))
-    borders, classes = np.array([0, 3, 4]), np.array([0, 2, 1, 1])
+    borders, classes = np.array([0, 3, 4, 11]), np.array([0, 2, 1, 1, 2, 0, 0, 1, 2, 2, 0])
     scale = hmm.forward(model, borders, classes)[1]
+    starts, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 3))
     for start, end in zip(borders, borders[1:]):
-        seen, total = classes[start:end], 0.0
+        seen, chances = classes[start:end], {}
         for path in np.ndindex(*[2] * len(seen)):
-            chance = model.start[path[0]]
-            for step, state in enumerate(path):
-                chance *= model.emit[state, seen[step]] * (model.move[path[step - 1], state] if step else 1)
-            total += chance
+            chances[path] = model.start[path[0]] * math.prod(model.emit[s, c] for s, c in zip(path, seen)) * math.prod(
+                model.move[a, b] for a, b in zip(path, path[1:]))
+        total = sum(chances.values())
         assert math.isclose(np.prod(scale[start:end]), total)
-    counts = hmm.expected_counts(model, borders, classes)
-    assert math.isclose(counts[:2].sum(), 2) and math.isclose(counts[2:6].sum(), 2) and math.isclose(counts[6:].sum(), 4)
+        for path, chance in chances.items():
+            starts[path[0]] += chance / total
+            np.add.at(moves, (path[:-1], path[1:]), chance / total)
+            np.add.at(emitted, (path, seen), chance / total)
+    for stretch in (1, 2, 3, 5, 100):
+        counts = hmm.expected_counts(model, borders, classes, stretch)
+        assert np.allclose(counts, np.concatenate([starts, moves.ravel(), emitted.ravel()]))
+
+
+def test_frequent_words_are_held_whatever_their_counts(spark):
+    words = spark.range(300_000).selectExpr("xxhash64(id) AS number", "id")
+    for n in ("100L", "70000L + id * 100", "if(id < 5, 1000000L, 1L)"):
+        held = hmm.frequent_words(words.selectExpr("number", f"{n} AS n"))
+        assert abs(len(held.numbers) - hmm.HELD) < 0.01 * hmm.HELD
+        assert (held.classes >= 0).sum() == hmm.OWN_CLASS - 1 and (np.diff(held.numbers.astype(object)) > 0).all()
+        assert held.counts[held.classes >= 0].min() >= held.counts[held.classes < 0].max()
+    assert len(hmm.frequent_words(words.limit(10).selectExpr("number", "1L AS n")).numbers) == 10
 
 
 def test_scores(spark):
