@@ -40,4 +40,23 @@ PAGES = (
     f"""<body><nav><ul>{LINKS}</ul></nav><article data-main><h1>Soup</h1><p>{TEXT}</p><ul><li>Onions<li>Salt<li>Water<li>Oil</ul>
     <ol><li>{TEXT}<li>{TEXT * 2}</ol><ul><li>One remark</ul><div data-rest class="sidebar"><ul><li>Open from nine to five</ul></div>
     <div data-rest class="comments"><ol><li>{TEXT}<li>Thank you!</ol></div></article><footer><ul><li>Mill Lane 12</ul></footer></body>""",
+    # The main element holds the article itself.
+    f"""<body><header><p>Gazette</p><nav><ul>{LINKS}</ul></nav></header><main data-main><h1>Bridge</h1><p>{TEXT}</p><p>{TEXT * 2}</p>
+    <section><h2>Costs</h2><p>{TEXT}</p></section><aside data-rest><p>Most read</p></aside></main><footer><p>Imprint</p></footer></body>""",
+    # Nothing but a heading and paragraphs, with and without a menu.
+    f"""<body data-main><h1>Bridge</h1><p>{TEXT}</p><p>{TEXT * 2}</p><h2>Costs</h2><p>{TEXT}</p></body>""",
+    f"""<body data-main><nav data-rest><ul>{LINKS}</ul></nav><h1>Soup</h1><p>{TEXT * 2}</p><p>Salt.</p><footer data-rest><p>Imprint</p>
+    </footer></body>""",
+    # Divisions whose names tell nothing.
+    f"""<body><div class="nav"><ul>{LINKS}</ul></div><div><div data-main><h1>Roses</h1><p>{TEXT}</p><p>{TEXT}</p><div>{TEXT}</div></div></div>
+    <div class="footer"><p>Imprint</p></div></body>""",
+    # Much around a short article.
+    f"""<body data-main><div data-rest class="cookie notice consent"><p>{TEXT}</p></div><h1>Frost</h1><p>{TEXT}</p><p>{TEXT}</p>
+    <div data-rest class="newsletter signup"><p>{TEXT}</p></div><div data-rest class="ad promo">{TEXT}</div><div data-rest class="comments"><p>{TEXT}</p>
+    </div><div data-rest class="sidebar widget"><p>{TEXT}</p></div></body>""",
+    *(f"""<body data-main><h1>Frost</h1><p>{TEXT}</p><div data-rest class="{name}"><p>{TEXT * 4}</p><p>{TEXT * 4}</p></div></body>"""
+      for name in ("comments", "footer", "sidebar")),
+    # An article in divisions of divisions.
+    *(f"""<body><div><div class="nav"><ul>{LINKS}</ul></div><div data-main><h1>Tides</h1><div><p>{TEXT}</p>{more}</div></div>
+    <div class="footer">Imprint</div></div></body>""" for more in ("", f"<p>{TEXT}</p>", f"<div><p>{TEXT}</p></div>")),
 )

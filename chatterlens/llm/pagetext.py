@@ -34,8 +34,12 @@ BLOCKS_IN_TEXT = frozenset("address article aside blockquote details div dl fiel
                            "h5 h6 header hr main menu nav ol p pre section table ul".split())
 ENDED_BY = {"p": BLOCKS_IN_TEXT, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body", *BLOCKS_IN_TEXT}}
-#: Elements that look the same in a menu and in an article; only lists of links speak for a menu.
-LISTS = frozenset("ul ol li".split())
+#: Elements that look the same in an article and around it; only short links in them speak for a menu.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6 blockquote ul ol li".split())
+#: Up to so many characters, a link looks like an entry of a menu.
+SHORT_LINK = 24
+#: Elements that say nothing of their own about what they hold.
+HOLDERS = frozenset("body main section div td".split())
 #: An open element of this kind keeps the elements around it from being ended.
 WALLS = frozenset("ul ol dl table select".split())
 
@@ -49,19 +53,35 @@ class PageTree(HTMLParser):
         self.texts: list[tuple[int, list[str]]] = []
         #: For each element, whether it lies in one that isn't shown or is one.
         self.unshown = [False]
-        #: For each element, the length of its text and of what links hold of it.
+        #: For each element, the length of its text and of what short links hold of it.
         self.lengths, self.linked = [0], [0]
         #: The element in which a link began that is still open.
         self.link: int | None = None
         self.open, self.broken = [0], True
-        self.feed(page)
+        # A page without the tag has a body all the same.
+        self.feed(page if re.search("<body", page, re.IGNORECASE) else f"<body>{page}")
         self.close()
+        self._look_around()
+
+    def _look_around(self) -> None:
+        """Add what an element's looks owe to the texts and elements in it."""
+        told, around = self.lengths[:], [False] * len(self.tags)
         for node in range(len(self.tags) - 1, 0, -1):
+            parent, tag = self.parents[node], self.tags[node]
+            around[parent] |= around[node] or tag == "article"
+            if tag in LINES:
+                told[parent] += told[node]
+                told[node] = 0
             length, linked = self.lengths[node], self.linked[node]
-            self.lengths[self.parents[node]] += length
-            self.linked[self.parents[node]] += linked
-            if self.tags[node] in LISTS and 2 * linked < length:
+            self.lengths[parent] += length
+            self.linked[parent] += linked
+            if tag in LINES and 2 * linked <= length:
                 del self.features[node][0]
+            elif around[node]:
+                self.features[node][0] += " around an article"
+        for node in range(1, len(self.tags)):
+            if self.tags[node] in HOLDERS and 2 * told[node] > self.lengths[0]:
+                self.features[node].append("tells most")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -112,7 +132,7 @@ class PageTree(HTMLParser):
         self.texts[-1][1].append(data)
         length = len(data.strip())
         self.lengths[self.open[-1]] += length
-        if self.link is not None and self.link in self.open:
+        if self.link is not None and self.link in self.open and length <= SHORT_LINK:
             self.linked[self.open[-1]] += length
 
 
@@ -145,8 +165,8 @@ class ContentModel:
         n = len(tree.tags)
         looks = [[self.looks[f] for f in features if f in self.looks] for features in tree.features]
         own = [math.prod(found) for found in looks]
-        # A list that looks like nothing of its own is what its parent is.
-        below = [self.below if found or tag not in LISTS else (0.0, 1.0) for found, tag in zip(looks, tree.tags)]
+        # A line that looks like nothing of its own is what its parent is.
+        below = [self.below if found or tag not in LINES else (0.0, 1.0) for found, tag in zip(looks, tree.tags)]
         own[0] = 0.0  # the page around all elements is no main text
         # Upwards: odds of all that lies in an element, and its message to its parent.
         inside, message = own[:], [1.0] * n

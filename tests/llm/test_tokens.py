@@ -1,5 +1,7 @@
 """Tokens, packing and page text against their libraries or hand-made results."""
 
+import itertools
+import math
 import os
 
 import numpy as np
@@ -83,6 +85,47 @@ def test_main_text(spark, page, text):
     assert [r.text for r in rows.collect()] == [text] * 2
 
 
+# Made-up pages without an article element.
+PROSE = "<h1>Bridge</h1><p>The council met on Monday, and agreed to repair the old bridge.</p><p>It will cost little.</p>"
+MENU = "<ul>" + "<li><a href='/'>Menu</a>" * 6 + "</ul>"
+REMARKS = "<div class=comments>" + "<p>I have crossed this bridge every day since I was a child.</p>" * 9 + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    PROSE, f"<html><head><title>t</title></head><body>{PROSE}</body></html>", f"<main>{PROSE}</main>",
+    f"<body><nav>{MENU}</nav><main>{PROSE}</main><footer><p>Imprint</footer>", f"<body><nav>{MENU}</nav>{PROSE}<footer>Imprint</footer>",
+    f"<body><div class=nav>{MENU}</div><div class='xq7 k'>{PROSE}</div><div class=footer><p>Imprint</div>",
+    f"<body><div id=w><nav>{MENU}</nav><div class=xq><div class=zz>{PROSE}</div></div><div class=footer>Imprint</div></div>",
+    f"<body><table><tr><td><nav>{MENU}</nav><td>{PROSE}</table>", f"<body><div class=cookie-notice><p>We use cookies.</div>{PROSE}",
+    f"<body><nav>{MENU}</nav><div class=entry>{PROSE}</div>{REMARKS}", f"<main>{PROSE}</main>{REMARKS}",
+])
+def test_articles_without_their_element(page):
+    assert pagetext.main_text(page) == (
+        "Bridge\n\nThe council met on Monday, and agreed to repair the old bridge.\n\nIt will cost little.")
+
+
+def test_sources_stay_in_their_article():
+    sources = "<h2>Sources</h2><ul><li><a href='/1'>The bridges of the old town, 1950</a><li><a href='/2'>A report on costs of repairs</a></ul>"
+    text = pagetext.main_text(f"<nav>{MENU}</nav><article>{PROSE}{sources}</article>")
+    assert text.endswith("Sources\n\nThe bridges of the old town, 1950\n\nA report on costs of repairs")
+
+
+@pytest.mark.parametrize("page", [f"<nav><p>a</nav><p>b<aside>c</aside>", "<div class=ad>a<p>b</div><ul><li>c</ul>", "<article><p>a<h1>b</article>d"])
+def test_marginals_add_up_all_labellings(page):
+    tree, model = pagetext.PageTree(page), pagetext.ContentModel(pagetext.PAGES)
+    total, main = 0.0, np.zeros(len(tree.tags))
+    for labels in itertools.product([0, 1], repeat=len(tree.tags) - 1):
+        labels, chance = (0, *labels), 1.0
+        for node in range(1, len(labels)):
+            looks = [model.looks[f] for f in tree.features[node] if f in model.looks]
+            above = labels[tree.parents[node]]
+            enter = model.below[above] if looks or tree.tags[node] not in pagetext.LINES else float(above)
+            chance *= enter * math.prod(looks) if labels[node] else 1 - enter
+        total += chance
+        main += chance * np.array(labels)
+    assert np.allclose(model.marginals(tree), main / total)
+
+
 @pytest.mark.parametrize("tag", ["ul", "ol"])
 @pytest.mark.parametrize("n", [1, 2, 5, 30])
 def test_lists_belong_to_what_they_stand_in(tag, n):
