@@ -30,7 +30,7 @@ HELD = 1 << 18
 END = np.uint64(1)
 #: Bytes of texts whose states are followed side by side, and tokens of the stretches of long texts
 #: that training follows side by side as well.
-SLICE, STRETCH = 4 << 20, 1024
+SLICE, STRETCH = 4 << 20, 4096
 
 
 @dataclass(frozen=True)
