@@ -59,6 +59,25 @@ def test_near_duplicate_classes(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: root(i) for i in range(len(texts))}
 
 
+def test_rare_links_in_large_buckets(spark, monkeypatch):
+    """Hundreds of texts share buckets, and nearly none of them is similar to another."""
+    monkeypatch.setattr(neardup, "BLOCK", 100, raising=False)
+    rng = random.Random(11)
+    words, changed, linked = invented(rng, 600).split(), [], {}
+    for n in range(450):
+        # Eight words changed, at places that follow a parabola: two texts have at most two in common, 526 of 666 shingles.
+        places = [13 * i + (n % 13 + n // 13 % 13 * i + n // 169 * i * i) % 13 for i in range(8)]
+        changed.append(places)
+        if n % 150 == 90:
+            # Three places in common make 531 of 661 shingles.
+            linked[len(changed)] = len(changed) - 1
+            changed.append(places[:3] + [104 + 5 * (n // 150) + i for i in range(5)])
+    changed = [{4 + 5 * place for place in places} for places in changed]
+    texts = [" ".join(f"new{n}" if at in places else word for at, word in enumerate(words)) for n, places in enumerate(changed)]
+    got = neardup.near_duplicates(table(spark, enumerate(texts))).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: linked.get(i, i) for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("many", [suffixes.MANY, 2, 1])
 def test_repeated_strings(spark, monkeypatch, many):
     monkeypatch.setattr(suffixes, "MANY", many)
