@@ -27,7 +27,7 @@ BATCH_ROWS, BATCH_CHARS = 256, 16 << 20
 #: What damaged, encrypted and unknown archives raise.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError, NotImplementedError)
 
-SPLITS = "archive_path string, is_folder boolean, numbers array<int>, paths array<string>, problem string"
+SPLITS = "archive_path string, is_folder boolean, numbers array<int>, paths array<string>, bytes long, problem string"
 ENTRIES = "archive_path string, entry_no int, path string, kind string, body string"
 
 
@@ -58,18 +58,16 @@ def _splits(root: str):
             for archive, is_folder in zip(batch.archive_path, batch.is_folder):
                 rows, problem = [], None
                 try:
-                    held = 0
                     for no, name, size in _listed(filesystem, f"{base}/{archive}", is_folder):
-                        if not rows or held + size > SPLIT_BYTES:
-                            rows.append(([], []))
-                            held = 0
+                        if not rows or rows[-1][2] + size > SPLIT_BYTES:
+                            rows.append([[], [], 0])
                         rows[-1][0].append(no)
                         rows[-1][1].append(name)
-                        held += size
+                        rows[-1][2] += size
                 except UNREADABLE as error:
                     rows, problem = [], f"{type(error).__name__}: {error}"
-                yield pd.DataFrame([(archive, is_folder, *row, problem) for row in rows or [([], [])]],
-                                   columns=["archive_path", "is_folder", "numbers", "paths", "problem"])
+                yield pd.DataFrame([(archive, is_folder, *row, problem) for row in rows or [([], [], 0)]],
+                                   columns=["archive_path", "is_folder", "numbers", "paths", "bytes", "problem"])
 
     return plan
 
@@ -131,9 +129,14 @@ class ArchiveScan:
         self._root = root
 
     def entries(self) -> DataFrame:
-        """``archive_path, entry_no, path, kind, body`` of every entry that can be read."""
+        """``archive_path, entry_no, path, kind, body`` of every entry that can be read.
+
+        A task reads about `SPLIT_BYTES`, and so the splits of many small archives.
+        """
         splits = self._splits.where(F.size("numbers") > 0)
-        return splits.repartition(max(1, min(splits.count(), 10_000))).mapInPandas(_read(self._root), ENTRIES)
+        n, size = splits.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+        tasks = max(size // SPLIT_BYTES, splits.sparkSession.sparkContext.defaultParallelism * 4)
+        return splits.repartition(max(1, min(n, tasks))).mapInPandas(_read(self._root), ENTRIES)
 
     def unreadable(self) -> DataFrame:
         """``archive_path, problem`` of the archives that can't be opened."""

@@ -52,6 +52,16 @@ def test_zip_files_and_folders_at_any_depth(spark, scratch_dir, landing, monkeyp
     assert [r.archive_path for r in archives.find_zip_archives(spark, landing).collect()] == ["a/b/c/one.ZIP"]
 
 
+def test_small_archives_share_tasks(spark, scratch_dir):
+    most = spark.sparkContext.defaultParallelism * 4
+    names = [f"{n}.zip" for n in range(most + 9)]
+    for name in names:
+        write_zip(scratch_dir, name, [("a.txt", name)])
+    entries = scan(spark, [(name, False) for name in names], scratch_dir, f"{scratch_dir}/splits").entries()
+    assert entries.rdd.getNumPartitions() == most
+    assert sorted(r.body for r in entries.collect()) == sorted(names)
+
+
 def test_damage_stays_where_it_is(spark, scratch_dir):
     path = write_zip(scratch_dir, "damaged.zip", [(f"messages/c{n}/messages.json", "[]" * 50) for n in range(30)])
     with zipfile.ZipFile(path) as z:
