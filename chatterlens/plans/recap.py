@@ -66,21 +66,25 @@ def _entries_to_map(entries: Column, key: str, value: str) -> Column:
         entries, lambda e: F.struct(e[key].alias("key"), e[value].alias("value"))))
 
 
-def _fused(m: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _fused(m: DataFrame, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
     low = F.col("_lowered")
-    base = with_lowered(m).groupBy(*keys).agg(
+    base = with_lowered(m).groupBy(*keys, *within).agg(
         F.count(F.lit(1)).alias("total_messages"),
         *text_volume_aggs(), *signal_aggs(lowered=low),
         *legacy_signal_aggs(prefix="legacy_", lowered=low),
         *rk.longest_message_aggs(),
         utc_date(F.min("ts")).alias("first_message_date"),
-        utc_date(F.max("ts")).alias("last_message_date"))
-    return finish_text_volume(base).drop("_longest")
+        utc_date(F.max("ts")).alias("last_message_date")).drop("_longest")
+    if within:
+        merged = {"longest_message_length": F.max, "first_message_date": F.min, "last_message_date": F.max}
+        base = base.groupBy(*keys).agg(*(merged.get(name, F.sum)(name).alias(name)
+                                         for name in base.columns if name not in (*keys, *within)))
+    return finish_text_volume(base)
 
 
-def _calendar(m: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _calendar(m: DataFrame, keys: Sequence[str], within: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Per-key calendar record and ranked channel counts."""
-    cells = (m.groupBy(*keys, utc_date("ts").alias("date"), utc_hour("ts").alias("hour"),
+    cells = (m.groupBy(*keys, *within, utc_date("ts").alias("date"), utc_hour("ts").alias("hour"),
                        "channel_name")
              .agg(F.count(F.lit(1)).alias("n")))
     cells = cells.select(*keys, "date", "hour", "channel_name", "n",
@@ -154,28 +158,20 @@ def _calendar(m: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
 def _text(m: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ranked words (both profiles), emoji tags and first-tag names per key."""
     c = F.col("contents")
-    stop = F.array(*[F.lit(w) for w in terms.STOP_WORDS])
-
-    def kept(t: Column) -> Column:
-        return (F.length(t) > 4) & ~t.startswith("http") & ~F.array_contains(stop, t)
-
-    words = F.transform(F.filter(F.split(lower_text(c), " ", -1), kept), lambda t: F.struct(
-        F.when(t.rlike(terms.EMOJI_TOKEN_PATTERN), F.lit("tag_word")).otherwise(F.lit("word")).alias("kind"),
-        t.alias("item")))
-    tags = F.transform(F.regexp_extract_all(c, F.lit(terms.EMOJI_TAG_PATTERN), 0),
-                       lambda t: F.struct(F.lit("emoji").alias("kind"), t.alias("item")))
     name = F.regexp_extract(c, terms.EMOJI_NAME_PATTERN, 1)
-    names = F.when(name != "", F.array(F.struct(F.lit("emoji_name").alias("kind"), name.alias("item"))))
-    items = F.concat(F.coalesce(words, F.array()), F.coalesce(tags, F.array()),
-                     F.coalesce(names, F.array()))
-    counted = (m.where(c.isNotNull()).select(*keys, F.explode(items).alias("it"))
-               .groupBy(*keys, F.col("it.kind").alias("kind"), F.col("it.item").alias("item"))
-               .agg(F.count(F.lit(1)).alias("n")))
+    lists = F.array(F.split(lower_text(c), " ", -1), F.regexp_extract_all(c, F.lit(terms.EMOJI_TAG_PATTERN), 0),
+                    F.when(name != "", F.array(name)))
+    # The kind of an item is the place of its list.
+    is_word, item = F.col("kind") == 0, F.col("item")
+    kept = (F.length(item) > 4) & ~item.startswith("http") & ~item.isin(*terms.STOP_WORDS)
+    counted = (m.where(c.isNotNull()).select(*keys, F.posexplode(lists).alias("kind", "items"))
+               .select(*keys, "kind", F.explode("items").alias("item")).where(~is_word | kept)
+               .groupBy(*keys, "kind", "item").agg(F.count(F.lit(1)).alias("n")))
     # Each counted item joins the rankings it belongs to: plain words rank
     # under both profiles, emoji-tag words only under the legacy one.
-    groups = (F.when(F.col("kind") == "word", F.array(F.lit("words"), F.lit("words_legacy")))
-              .when(F.col("kind") == "tag_word", F.array(F.lit("words_legacy")))
-              .when(F.col("kind") == "emoji", F.array(F.lit("emojis")))
+    groups = (F.when(is_word & F.col("item").rlike(terms.EMOJI_TOKEN_PATTERN), F.array(F.lit("words_legacy")))
+              .when(is_word, F.array(F.lit("words"), F.lit("words_legacy")))
+              .when(F.col("kind") == 1, F.array(F.lit("emojis")))
               .otherwise(F.array(F.lit("emoji_names"))))
     grouped = counted.select(*keys, F.explode(groups).alias("grp"), "item", "n")
     w = Window.partitionBy(*keys, "grp").orderBy(F.desc("n"), F.asc("item"))
@@ -219,11 +215,17 @@ class RecapTable:
     joined: DataFrame
 
 
-def recap_table(scoped: DataFrame, keys: Sequence[str]) -> RecapTable:
+def recap_table(scoped: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> RecapTable:
+    """The branches of the recap, one row per value of ``keys``.
+
+    ``within`` names further columns that follow from a message's date.  The fused aggregate
+    and the calendar then count by these too, and merge the counts.  A plan that also holds
+    the table by ``[*keys, *within]`` makes these counts once for both.
+    """
     keys = tuple(keys)
-    m = scoped.select(*keys, "ts", "contents", "attachments", "channel_name")
-    calendar, channels = _calendar(m, keys)
-    joined = (_fused(m, keys)
+    m = scoped.select(*keys, *within, "ts", "contents", "attachments", "channel_name")
+    calendar, channels = _calendar(m, keys, within)
+    joined = (_fused(m, keys, within)
               .join(calendar, list(keys), "left")
               .join(channels, list(keys), "left")
               .join(seq.burst_sequences(m, "all", keys), list(keys), "left")
@@ -301,9 +303,9 @@ def assemble(table: RecapTable, profile: str, year: Column,
                                *[c.alias(n) for n, c in fields.items()])
 
 
-def recap_all_time(messages: DataFrame, profile: str = "current") -> DataFrame:
-    """All-time recap, one row per account; year is 'all'."""
-    return assemble(recap_table(messages, ["account_id"]), profile, F.lit("all"))
+def recap_all_time(messages: DataFrame, profile: str = "current", within: Sequence[str] = ()) -> DataFrame:
+    """All-time recap, one row per account; year is 'all'.  ``within`` is that of `recap_table`."""
+    return assemble(recap_table(messages, ["account_id"], within), profile, F.lit("all"))
 
 
 def recap_every_year(messages: DataFrame, profile: str = "current") -> DataFrame:

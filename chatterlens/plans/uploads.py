@@ -31,5 +31,8 @@ def recap_uploads(uploads: DataFrame, audit: DataFrame, messages: DataFrame, pre
 
 
 def ready_recaps(messages: DataFrame) -> DataFrame:
-    """Every account's recaps: one for all time, and one for each year with messages."""
-    return recap_all_time(messages).unionByName(recap_every_year(messages))
+    """Every account's recaps: one for all time, and one for each year with messages.
+
+    Both kinds share the signals and the calendar, counted by year.
+    """
+    return recap_all_time(with_year(messages), within=["year"]).unionByName(recap_every_year(messages))

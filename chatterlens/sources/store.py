@@ -38,7 +38,7 @@ class KeyedStore:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         number, state = self._state()
-        self._commit(number + 1, {**state, "parts": [self._part(rows, rows.select(*self.keys))]})
+        self._commit(number + 1, {**state, "parts": [self._part(rows)]})
 
     def replace(self, rows: DataFrame, changed: DataFrame, batch: int | None = None) -> None:
         """Replace all rows of the keys in ``changed`` by ``rows``, which hold no other keys.
@@ -59,9 +59,12 @@ class KeyedStore:
         used = {part["name"] for part in self._state()[1]["parts"]}
         return sorted(f"{self.path}/parts/{name}" for name in self._names("parts") if name not in used)
 
-    def _part(self, rows: DataFrame, keys: DataFrame) -> dict:
+    def _part(self, rows: DataFrame, keys: DataFrame | None = None) -> dict:
+        """Write ``rows`` as a part that stands for ``keys``, or for the keys that the rows have."""
         name = uuid4().hex
         rows.write.option("compression", "zstd").parquet(f"{self.path}/parts/{name}/rows")
+        if keys is None:
+            keys = self.spark.read.schema(rows.schema).parquet(f"{self.path}/parts/{name}/rows")
         keys.select(*self.keys).distinct().write.parquet(f"{self.path}/parts/{name}/keys")
         return {"name": name, "keys": self._keys(name).count()}
 

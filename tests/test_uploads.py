@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatterlens import jobs
-from chatterlens.plans.recap import RECAP_FIELDS
+from chatterlens.plans.recap import RECAP_FIELDS, recap_all_time, recap_every_year
 from chatterlens.plans.uploads import ready_recaps, recap_uploads
 from chatterlens.sources import tables
 from helpers import assert_same, norm, rows_of
@@ -30,6 +30,15 @@ def test_first_recap_of_an_upload(spark):
     assert rows[4].status == "corrupt_archive" and all(rows[4][name] is None for name in RECAP_FIELDS)
 
 
+def test_ready_recaps_share_counts(spark, sf0001, capsys):
+    messages = tables.chat_messages(spark, sf0001)
+    recaps = ready_recaps(messages)
+    assert_same(rows_of(recaps), rows_of(recap_all_time(messages).unionByName(recap_every_year(messages))))
+    recaps.explain()
+    # Two reads fewer than without shared counts, which take nine.
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("FileScan parquet") == 7
+
+
 def test_recaps_of_uploads_are_those_of_their_messages(spark, sf0001):
     got = jobs.recap_uploads(spark, sf0001).where("status = 'ok'")
     messages = jobs.ingest_archives(spark, sf0001).withColumn("account_id", F.col("upload_id").cast("string"))
