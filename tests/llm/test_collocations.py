@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from chatterlens.llm.collocations import collocations
+from chatterlens.llm.collocations import collocations, likely_phrases
 
 SCHEMA = "doc_id long, text string, lang string, words string, n long"
 
@@ -60,3 +61,12 @@ def test_collocations(spark, rows, longest, least, keep):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rare_phrases_are_not_counted_by_name(spark):
+    # Texts made up for the test: all words are new, but for two that stand together in every text.
+    docs = spark.createDataFrame([(" ".join(f"w{i}x{j}" for j in range(200)) + " new york", 7) for i in range(12)],
+                                 "text string, lang_number long").repartition(5)
+    marks = likely_phrases(docs, longest=3, least=10)
+    assert np.unpackbits(marks).sum() == 3  # new, york, and new york
+    assert not likely_phrases(docs, longest=3, least=13).any()
