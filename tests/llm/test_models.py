@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from chatterlens.llm import hmm, langid, toxicity
 
@@ -105,3 +106,16 @@ def test_scores(spark):
         base = sum(math.log10((count[w] + 1) / (sum(count.values()) + len(count) + 1)) for w in words)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in count for w in words), sum(count.values()))
         assert math.isclose(row.base_score, base) and row.score < 0
+
+
+def test_training_reads_texts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(doc_id):
+        read.add(1)
+        return f"the {doc_id} cat sat"
+
+    held = hmm.WordCounts(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    model = hmm.train_model(spark.range(20).select(text("id").alias("text")), held, rounds=3)
+    assert read.value == 20 and np.allclose(model.emit.sum(axis=1), 1)
